@@ -1,0 +1,230 @@
+"""A request table kept as Parquet, one folder per created month, with snapshot commits.
+
+Plain Parquet has no MERGE or DELETE, and a job must not overwrite a path it reads. So a table
+is a root folder holding immutable month folders and numbered snapshot manifests:
+
+    root/data/<commit>/created_month=YYYY-MM/part-*.parquet     month folders, never rewritten
+    root/_snapshots/<version>/                                 manifest: month -> folder
+    root/_staged/<run>/<step>/                                 manifests of unfinished runs
+
+A commit writes new month folders, then a manifest naming the folders that make up the table.
+The manifest is written by Spark's committer; a version counts only once its ``_SUCCESS``
+marker exists, and two writers cannot create the same version. Readers open the latest
+complete manifest, so they see the old table or the new one, never a half-written one. An
+upsert rewrites only the months it touches (including months rows moved out of); a month left
+empty simply drops out of the manifest. Retention drops whole months from the manifest without
+touching data. Files of older snapshots are left in place for readers still using them.
+
+With a table format such as Delta Lake available, ``MERGE INTO`` replaces this module.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from civicpulse.config import DEFAULTS
+from civicpulse.functions import retention_cutoff
+from civicpulse.operators.maintenance import latest_per_key
+
+MONTH_COL = "created_month"
+NO_MONTH = "none"
+
+
+def _month_of(col: str = "created_date"):
+    return F.coalesce(F.date_format(F.col(col), "yyyy-MM"), F.lit(NO_MONTH))
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    version: int
+    entries: dict[str, str]
+    schema: StructType
+    run: str | None
+    step: str | None
+
+
+class _Fs:
+    """Hadoop file-system calls through the JVM, so paths may be on any cluster store."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.jvm = spark.sparkContext._jvm
+        self.conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def _path(self, p: str):
+        return self.jvm.org.apache.hadoop.fs.Path(p)
+
+    def exists(self, p: str) -> bool:
+        path = self._path(p)
+        return path.getFileSystem(self.conf).exists(path)
+
+    def children(self, p: str) -> list[str]:
+        path = self._path(p)
+        fs = path.getFileSystem(self.conf)
+        if not fs.exists(path):
+            return []
+        return [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+
+
+class MonthlyTable:
+    """A month-partitioned table with atomic snapshot commits (see module docs)."""
+
+    def __init__(self, spark: SparkSession, root: str, date_column: str = "created_date",
+                 writers_per_month: int = 8):
+        self.spark = spark
+        self.writers_per_month = writers_per_month
+        self.root = root.rstrip("/")
+        self.date_column = date_column
+        self.fs = _Fs(spark)
+
+    # -- manifests ------------------------------------------------------------------------------
+    def _manifest_dir(self, version: int) -> str:
+        return f"{self.root}/_snapshots/{version:010d}"
+
+    def _staged_dir(self, run: str, step: str) -> str:
+        return f"{self.root}/_staged/{run}/{step}"
+
+    def _complete(self, path: str) -> bool:
+        return self.fs.exists(f"{path}/_SUCCESS")
+
+    def _write_manifest(self, path: str, entries: dict[str, str], schema: StructType,
+                        run: str | None, step: str | None) -> None:
+        rows = [(m, p, schema.json(), run, step) for m, p in sorted(entries.items())]
+        if not rows:
+            rows = [(None, None, schema.json(), run, step)]
+        df = self.spark.createDataFrame(
+            rows, "month string, path string, schema string, run string, step string")
+        df.coalesce(1).write.mode("errorifexists").parquet(path)
+
+    def _read_manifest(self, path: str, version: int = -1) -> Snapshot:
+        # A manifest has one row per month, so it is small and read on the driver.
+        rows = self.spark.read.parquet(path).collect()
+        entries = {r["month"]: r["path"] for r in rows if r["month"] is not None}
+        schema = StructType.fromJson(json.loads(rows[0]["schema"]))
+        return Snapshot(version, entries, schema, rows[0]["run"], rows[0]["step"])
+
+    def versions(self) -> list[int]:
+        out = []
+        for name in self.fs.children(f"{self.root}/_snapshots"):
+            if name.isdigit() and self._complete(self._manifest_dir(int(name))):
+                out.append(int(name))
+        return sorted(out)
+
+    def exists(self) -> bool:
+        return bool(self.versions())
+
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        vs = self.versions()
+        if not vs:
+            raise FileNotFoundError(f"no table at {self.root}")
+        v = vs[-1] if version is None else version
+        return self._read_manifest(self._manifest_dir(v), v)
+
+    def staged(self, run: str, step: str) -> Snapshot | None:
+        """The finished staged snapshot of `step` in `run`, if any attempt completed it."""
+        base = f"{self.root}/_staged/{run}"
+        for name in sorted(self.fs.children(base)):
+            if name.startswith(f"{step}-") and self._complete(f"{base}/{name}"):
+                return self._read_manifest(f"{base}/{name}")
+        return None
+
+    # -- reading --------------------------------------------------------------------------------
+    def read_snapshot(self, snap: Snapshot) -> DataFrame:
+        paths = [snap.entries[m] for m in sorted(snap.entries)]
+        if not paths:
+            return self.spark.createDataFrame([], snap.schema)
+        return self.spark.read.schema(snap.schema).parquet(*paths)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        return self.read_snapshot(self.snapshot(version))
+
+    # -- writing --------------------------------------------------------------------------------
+    def _write_months(self, df: DataFrame) -> dict[str, str]:
+        """Writes `df` as new month folders; returns month -> folder for the months written."""
+        data_dir = f"{self.root}/data/{uuid.uuid4().hex}"
+        # Spread each month over several writers so a busy month is not one task's work.
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(self.writers_per_month))
+        (df.withColumn(MONTH_COL, _month_of(self.date_column))
+         .repartition(MONTH_COL, salt)
+         .write.partitionBy(MONTH_COL).parquet(data_dir))
+        prefix = f"{MONTH_COL}="
+        return {name[len(prefix):]: f"{data_dir}/{name}"
+                for name in self.fs.children(data_dir) if name.startswith(prefix)}
+
+    def _commit(self, entries: dict[str, str], schema: StructType, run: str | None,
+                step: str | None, staged: bool) -> Snapshot:
+        if staged:
+            # Each attempt writes its own folder, so a crashed attempt never blocks a retry.
+            done = self.staged(run or "adhoc", step or "step")
+            if done is not None:
+                return done
+            path = self._staged_dir(run or "adhoc", f"{step or 'step'}-{uuid.uuid4().hex[:8]}")
+            self._write_manifest(path, entries, schema, run, step)
+            return self._read_manifest(path)
+        # Numbering skips folders of crashed commits; creating an existing folder fails, so
+        # two concurrent commits cannot both take a version.
+        taken = [int(n) for n in self.fs.children(f"{self.root}/_snapshots") if n.isdigit()]
+        v = (max(taken) + 1) if taken else 1
+        self._write_manifest(self._manifest_dir(v), entries, schema, run, step)
+        return Snapshot(v, entries, schema, run, step)
+
+    def create(self, df: DataFrame) -> Snapshot:
+        """Creates the table from `df` if it does not exist yet; returns the latest snapshot."""
+        if self.exists():
+            return self.snapshot()
+        return self._commit(self._write_months(df), df.schema, None, "create", staged=False)
+
+    def replace(self, df: DataFrame, step: str = "replace") -> Snapshot:
+        """Replaces the whole table with `df` in one commit."""
+        return self._commit(self._write_months(df), df.schema, None, step, staged=False)
+
+    def create_empty(self, schema: StructType) -> Snapshot:
+        if self.exists():
+            return self.snapshot()
+        return self._commit({}, schema, None, "create", staged=False)
+
+    def publish(self, snap: Snapshot, run: str | None = None, step: str | None = None) -> Snapshot:
+        """Makes `snap`'s months the current table in one atomic commit."""
+        return self._commit(snap.entries, snap.schema, run, step, staged=False)
+
+    def retention(self, base: Snapshot, as_of: dt.date, years: int = DEFAULTS.retention_years,
+                  run: str | None = None, staged: bool = False) -> Snapshot:
+        """Drops every month before the cutoff (the first of a month) from the manifest;
+        rows without a created date stay."""
+        cutoff = retention_cutoff(as_of, years).strftime("%Y-%m")
+        keep = {m: p for m, p in base.entries.items() if m == NO_MONTH or m >= cutoff}
+        return self._commit(keep, base.schema, run, "retention", staged)
+
+    def upsert(self, base: Snapshot, batch: DataFrame, key: str = "case_number",
+               order: str | None = None, run: str | None = None, step: str = "upsert",
+               staged: bool = False) -> Snapshot:
+        """Merges `batch` by `key` into the table at `base`, rewriting only touched months.
+
+        Touched months are the batch rows' months and the months of stored rows whose key is
+        in the batch (rows can move to another month). Null keys are rejected.
+        """
+        current = self.read_snapshot(base)
+        winners = latest_per_key(batch, key, order).select(*current.columns)
+        keys = winners.select(key)
+        moved_from = (current.select(key, _month_of(self.date_column).alias("_m"))
+                      .join(keys, key, "left_semi").select("_m"))
+        batch_months = winners.select(_month_of(self.date_column).alias("_m"))
+        # One entry per calendar month, so this set is small enough for the driver.
+        touched = {r["_m"] for r in batch_months.union(moved_from).distinct().collect()}
+        touched_present = sorted(m for m in touched if m in base.entries)
+        untouched = {m: p for m, p in base.entries.items() if m not in touched}
+        if touched_present:
+            old = self.spark.read.schema(base.schema).parquet(
+                *[base.entries[m] for m in touched_present])
+            rewritten = old.join(keys, key, "left_anti").unionByName(winners)
+        else:
+            rewritten = winners
+        written = self._write_months(rewritten)
+        return self._commit({**untouched, **written}, base.schema, run, step, staged)
