@@ -19,6 +19,7 @@ from civicpulse.operators import model, scoring, series
 from civicpulse.operators.reports import top_values
 from civicpulse.operators.series import SERIES_KEYS
 from civicpulse.plans.reports import facts
+from civicpulse.session import checkpoint
 
 
 def volume_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -73,9 +74,12 @@ def forecast_fallback_series(spark, sf_dir, floor: int = DEFAULTS.city_floor):
 
 def forecast_points(gap_filled: DataFrame, settings: ForecastSettings,
                     horizon: int | None = None) -> DataFrame:
-    return model.fit_predict(gap_filled, SERIES_KEYS, horizon or settings.horizon,
-                             settings.interval_width, settings.min_rows,
-                             settings.fallback_on_constant)
+    """Fitted points of every series, checkpointed to the shared folder: the fit runs once
+    even though scoring, gating and trends all read the points."""
+    points = model.fit_predict(gap_filled, SERIES_KEYS, horizon or settings.horizon,
+                               settings.interval_width, settings.min_rows,
+                               settings.fallback_on_constant)
+    return checkpoint(points)
 
 
 def fit_status(points: DataFrame) -> DataFrame:
@@ -213,6 +217,3 @@ def neighborhood_severity_backtest(spark, sf_dir, k: int = 3, floor: int = DEFAU
         F.count(F.lit(1)).cast("bigint").alias("test_rows"),
         F.avg(F.abs(F.col("y") - F.col("yhat")) / F.col("y") * 100.0).alias("holdout_mape"))
 
-
-def current_as_of(value: str | dt.date) -> dt.date:
-    return to_date(value)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +17,24 @@ from civicpulse.config import DEFAULTS
 from civicpulse.functions import normalize_label, resolution_days
 from civicpulse.functions.temporal import to_date
 from civicpulse.operators import audits, marts, reports, view
-from civicpulse.sources.tables import read_categories, read_requests
+from civicpulse.sources.tables import read_categories, read_requests, table_signature
+
+
+_FACTS: dict[tuple, DataFrame] = {}
 
 
 def facts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return view.request_facts(read_requests(spark, sf_dir))
+    """Weighted request facts of the table in `sf_dir`, computed once per table version and
+    session and kept persisted (memory, spilling to disk) for the reports that follow, the way
+    a dashboard loads its view once. A lost block is recomputed from the table."""
+    key = (id(spark), table_signature(spark, sf_dir, "service_requests"))
+    cached = _FACTS.get(key)
+    if cached is None:
+        cached = view.request_facts(read_requests(spark, sf_dir)).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        _FACTS.clear()
+        _FACTS[key] = cached
+    return cached
 
 
 def analytic_view(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -26,6 +26,20 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def table_signature(spark: SparkSession, base: str, name: str) -> tuple:
+    """Path, sizes and modification times of a table's files: changes whenever the table does."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(table_path(base, name))
+    fs = path.getFileSystem(conf)
+    it = fs.listFiles(path, True)
+    parts = []
+    while it.hasNext():
+        st = it.next()
+        parts.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return (table_path(base, name), tuple(sorted(parts)))
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
