@@ -125,22 +125,43 @@ def _remove_excluded(cube: DataFrame, excluded: DataFrame, exempt_citywide: bool
 
 
 def volume_gap_fill(cube: DataFrame, floor: int = DEFAULTS.city_floor) -> DataFrame:
-    """Complete volume series: missing months are 0, low-volume months stay out."""
+    """Complete volume series: missing months are 0, low-volume months stay out.
+
+    One aggregation per series gathers its months into a month -> count map (at most one entry
+    per calendar month, so bounded by the history's span, not by request volume); the calendar
+    from its first to last remaining month is then exploded from that map in place.
+    """
     excluded = low_volume_months(cube, floor)
-    observed = _remove_excluded(cube, excluded, exempt_citywide=False)
-    cal = _calendar(observed, excluded, exempt_citywide=False)
-    out = cal.join(observed, [*SERIES_KEYS, "ds"], "left")
-    return out.select(*SERIES_KEYS, "ds", F.coalesce("y", F.lit(0)).cast("bigint").alias("y"))
+    skip = excluded.select(F.collect_list("ds")).scalar()
+    kept = cube.where(~F.array_contains(F.coalesce(skip, F.array()), F.col("ds")))
+    g = kept.groupBy(*SERIES_KEYS).agg(
+        F.map_from_entries(F.collect_list(F.struct("ds", "y"))).alias("_m"),
+        F.min("ds").alias("_a"), F.max("ds").alias("_b"))
+    cal = F.array_except(month_ends_between("_a", "_b"), F.coalesce(skip, F.array()))
+    out = g.select(*SERIES_KEYS, "_m", F.explode(cal).alias("ds"))
+    return out.select(*SERIES_KEYS, "ds",
+                      F.coalesce(F.try_element_at("_m", F.col("ds")), F.lit(0))
+                      .cast("bigint").alias("y"))
 
 
 def severity_gap_fill(severity: DataFrame, volume: DataFrame,
                       floor: int = DEFAULTS.city_floor) -> DataFrame:
     """Complete severity series, interpolated linearly by row position; ends take the nearest
-    known value. Low-volume months are removed from every level but 'citywide'."""
-    excluded = low_volume_months(volume, floor)
-    observed = _remove_excluded(severity, excluded, exempt_citywide=True)
-    cal = _calendar(observed, excluded, exempt_citywide=True)
-    s = cal.join(observed, [*SERIES_KEYS, "ds"], "left")
+    known value. Low-volume months are removed from every level but 'citywide'.
+
+    The calendar is built per series from a month -> value map as in `volume_gap_fill`; the
+    interpolation windows then run on the series' own partition.
+    """
+    skip = F.coalesce(low_volume_months(volume, floor).select(F.collect_list("ds")).scalar(),
+                      F.array())
+    skip_here = F.when(F.col("level") == "citywide", F.array()).otherwise(skip)
+    kept = severity.where(~F.array_contains(skip_here, F.col("ds")))
+    g = kept.groupBy(*SERIES_KEYS).agg(
+        F.map_from_entries(F.collect_list(F.struct("ds", "y"))).alias("_m"),
+        F.min("ds").alias("_a"), F.max("ds").alias("_b"))
+    cal = F.array_except(month_ends_between("_a", "_b"), skip_here)
+    s = g.select(*SERIES_KEYS, "_m", F.explode(cal).alias("ds"))
+    s = s.select(*SERIES_KEYS, "ds", F.try_element_at("_m", F.col("ds")).alias("y"))
     return interpolate_by_position(s)
 
 
