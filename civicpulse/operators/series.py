@@ -61,6 +61,26 @@ def _eight_levels(df: DataFrame, agg: Column) -> DataFrame:
     return g.select(*keys, "ds", "y")
 
 
+def select_series(cube: DataFrame, neighborhood: str | None = None, item: str | None = None,
+                  dim: str | None = None) -> DataFrame:
+    """The rows of one series of a cube, chosen the way a user picks it: no neighborhood (or
+    'CITYWIDE') means citywide, no item (or 'ALL') means all items of the neighborhood; names
+    are compared after normalisation. An unknown name gives no rows."""
+    from civicpulse.functions import normalize_label
+    hood = None if neighborhood in (None, CITYWIDE) else neighborhood
+    it = None if item in (None, ALL) else item
+    if it is not None and dim not in ("department", "division", "category"):
+        raise ValueError("an item needs dim 'department', 'division' or 'category'")
+    level = ("citywide" if hood is None and it is None else "neighborhood" if it is None
+             else dim if hood is None else f"neighborhood_{dim}")
+    cond = F.col("level") == level
+    if hood is not None:
+        cond = cond & (F.col("neighborhood") == normalize_label(F.lit(hood)))
+    if it is not None:
+        cond = cond & (F.col(dim) == normalize_label(F.lit(it)))
+    return cube.where(cond)
+
+
 def drop_latest_months(facts: DataFrame, months: int) -> DataFrame:
     """Rows with a created month, minus the `months` latest calendar months of the data."""
     f = facts.where(F.col("ds").isNotNull())

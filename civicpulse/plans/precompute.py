@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicpulse.operators import marts, reports, series, view
 from civicpulse.session import checkpoint, new_work_dir
@@ -58,3 +59,17 @@ def build_marts(requests: DataFrame, output: str) -> DataFrame:
 def build_all_marts(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     out = output or f"{new_work_dir(spark, 'marts')}"
     return build_marts(read_requests(spark, sf_dir), out)
+
+
+def read_mart(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """A stored mart written by `build_marts`."""
+    return spark.read.parquet(f"{output}/{name}")
+
+
+def slice_mart(mart: DataFrame, **equals) -> DataFrame:
+    """Rows of a mart whose columns equal the given values (pushed down to the Parquet scan),
+    e.g. ``slice_mart(m, dim="category", month_name="July")``."""
+    cond = F.lit(True)
+    for column, value in equals.items():
+        cond = cond & (F.col(column) == F.lit(value))
+    return mart.where(cond)

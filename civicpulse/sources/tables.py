@@ -68,6 +68,15 @@ def read_denied(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "denied_labels").select("dimension", "value").distinct()
 
 
+def read_csv(spark: SparkSession, path: str, schema: str = REQUEST_SCHEMA,
+             header: bool = True) -> DataFrame:
+    """A comma-separated export with a header, read with a declared schema (no inference);
+    values that do not parse become null."""
+    return (spark.read.option("header", header).option("mode", "PERMISSIVE")
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSS]")
+            .schema(schema).csv(path))
+
+
 def _typed(schema: str) -> list[tuple[str, str]]:
     out = []
     for part in schema.split(","):

@@ -128,3 +128,22 @@ def test_retention_keeps_null_dates(spark):
                                req("edge", T(2017, 1, 1)), req("none", None)])
     t.retention(base, dt.date(2026, 1, 13), 9)
     assert sorted(r.case_number for r in t.read().collect()) == ["edge", "none"]
+
+
+def test_csv_export_round_trip_and_mart_slices(spark, data_root):
+    from civicpulse.plans.precompute import build_marts, read_mart, slice_mart
+    from civicpulse.plans.table_jobs import export_csv
+    from civicpulse.sources.tables import read_csv, read_requests
+    from compare import rows_of_spark
+    base = f"{shared_root(spark)}/civicpulse-test/{uuid.uuid4().hex}"
+    req = read_requests(spark, f"{data_root}/sf0.001")
+    export_csv(req, f"{base}/csv")
+    assert rows_of_spark(read_csv(spark, f"{base}/csv")) == rows_of_spark(req)
+    listing = build_marts(req, f"{base}/marts")
+    assert listing.where("rows = 0").count() == 0
+    risk = slice_mart(read_mart(spark, f"{base}/marts", "sla_risk"), dim="category",
+                      month_name="all")
+    from civicpulse.operators import marts, view
+    want = marts.sla_risk(view.request_facts(req)).where(
+        "dim = 'category' AND month_name = 'all'")
+    assert rows_of_spark(risk) == rows_of_spark(want)

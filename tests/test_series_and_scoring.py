@@ -107,3 +107,17 @@ def test_fallback_series(spark):
     s = cube(spark, short, level="a").unionByName(cube(spark, const, level="b"))
     got = {r.level: r.reason for r in scoring.fallback_series(s, VOLUME).collect()}
     assert got == {"a": "short", "b": "constant"}
+
+
+def test_select_series_by_sentinels(spark):
+    rows = [("citywide", "CITYWIDE", "ALL", "ALL", "ALL", D(2024, 1, 31), 5.0),
+            ("neighborhood", "Old Town", "ALL", "ALL", "ALL", D(2024, 1, 31), 2.0),
+            ("category", "CITYWIDE", "ALL", "ALL", "Roads", D(2024, 1, 31), 3.0),
+            ("neighborhood_category", "Old Town", "ALL", "ALL", "Roads", D(2024, 1, 31), 1.0)]
+    c = spark.createDataFrame(rows, "level string, neighborhood string, department string, "
+                                    "division string, category string, ds date, y double")
+    assert series.select_series(c).first().y == 5.0
+    assert series.select_series(c, "  OLD  TOWN").first().y == 2.0
+    assert series.select_series(c, None, "ROADS", "category").first().y == 3.0
+    assert series.select_series(c, "old town", "roads", "category").first().y == 1.0
+    assert series.select_series(c, "Nowhere").count() == 0
