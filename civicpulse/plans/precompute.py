@@ -9,6 +9,7 @@ Every mart is then a small aggregate over the checkpointed facts, written as Par
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,15 +45,24 @@ MARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def build_marts(requests: DataFrame, output: str) -> DataFrame:
-    """Writes every mart under `output`; returns (mart, path, rows) for each."""
+def build_marts(requests: DataFrame, output: str, parallel_jobs: int = 4) -> DataFrame:
+    """Writes every mart under `output`; returns (mart, path, rows) for each.
+
+    The marts are independent small jobs over the same checkpointed facts, so up to
+    `parallel_jobs` of them are submitted at once; Spark runs concurrent jobs of one session
+    side by side, which keeps the executors busy while each job's short stages finish.
+    """
     spark = requests.sparkSession
     facts = checkpoint(view.request_facts(requests))
-    written = []
-    for name, build in MARTS.items():
+
+    def write(item: tuple[str, Callable[[DataFrame], DataFrame]]) -> tuple[str, str, int]:
+        name, build = item
         path = f"{output}/{name}"
         build(facts).write.mode("errorifexists").parquet(path)
-        written.append((name, path, spark.read.parquet(path).count()))
+        return name, path, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        written = list(pool.map(write, MARTS.items()))
     return spark.createDataFrame(written, "mart string, path string, rows bigint")
 
 
