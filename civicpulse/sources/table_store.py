@@ -4,12 +4,13 @@ Plain Parquet has no MERGE or DELETE, and a job must not overwrite a path it rea
 is a root folder holding immutable month folders and numbered snapshot manifests:
 
     root/data/<commit>/created_month=YYYY-MM/part-*.parquet     month folders, never rewritten
-    root/_snapshots/<version>/                                 manifest: month -> folder
-    root/_staged/<run>/<step>/                                 manifests of unfinished runs
+    root/_snapshots/<version>.json                             manifest: month -> folder
+    root/_staged/<run>/<step>.json                             manifests of unfinished runs
 
-A commit writes new month folders, then a manifest naming the folders that make up the table.
-The manifest is written by Spark's committer; a version counts only once its ``_SUCCESS``
-marker exists, and two writers cannot create the same version. Readers open the latest
+A commit writes new month folders, then a small JSON manifest naming the folders that make up
+the table. A manifest is written to a temporary file and renamed into place, so it appears
+whole or not at all, and the rename fails if the version exists, so two writers cannot take
+the same version. Readers open the latest
 complete manifest, so they see the old table or the new one, never a half-written one. An
 upsert rewrites only the months it touches (including months rows moved out of); a month left
 empty simply drops out of the manifest. Retention drops whole months from the manifest without
@@ -65,57 +66,69 @@ class _Fs:
         path = self._path(p)
         return path.getFileSystem(self.conf).exists(path)
 
-    def children(self, p: str) -> list[str]:
+    def children(self, p: str, files: bool = False) -> list[str]:
         path = self._path(p)
         fs = path.getFileSystem(self.conf)
         if not fs.exists(path):
             return []
-        return [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+        return [s.getPath().getName() for s in fs.listStatus(path)
+                if (s.isFile() if files else s.isDirectory())]
+
+    def write_new(self, p: str, text: str) -> bool:
+        """Writes `text` to `p` only if `p` does not exist yet: the bytes go to a temporary file
+        that is then renamed, so readers never see a partial file and only one writer wins."""
+        final = self._path(p)
+        fs = final.getFileSystem(self.conf)
+        tmp = self._path(f"{final.getParent().toString()}/.tmp-{uuid.uuid4().hex}")
+        out = fs.create(tmp, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        if fs.exists(final) or not fs.rename(tmp, final):
+            fs.delete(tmp, False)
+            return False
+        return True
+
+    def read_text(self, p: str) -> str:
+        path = self._path(p)
+        stream = path.getFileSystem(self.conf).open(path)
+        try:
+            return self.jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
 
 
 class MonthlyTable:
     """A month-partitioned table with atomic snapshot commits (see module docs)."""
 
-    def __init__(self, spark: SparkSession, root: str, date_column: str = "created_date",
-                 writers_per_month: int = 8):
+    def __init__(self, spark: SparkSession, root: str, date_column: str = "created_date"):
         self.spark = spark
-        self.writers_per_month = writers_per_month
         self.root = root.rstrip("/")
         self.date_column = date_column
         self.fs = _Fs(spark)
 
     # -- manifests ------------------------------------------------------------------------------
-    def _manifest_dir(self, version: int) -> str:
-        return f"{self.root}/_snapshots/{version:010d}"
-
-    def _staged_dir(self, run: str, step: str) -> str:
-        return f"{self.root}/_staged/{run}/{step}"
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/_snapshots/{version:010d}.json"
 
-    def _complete(self, path: str) -> bool:
-        return self.fs.exists(f"{path}/_SUCCESS")
+    def _staged_base(self, run: str) -> str:
+        return f"{self.root}/_staged/{run}"
 
-    def _write_manifest(self, path: str, entries: dict[str, str], schema: StructType,
-                        run: str | None, step: str | None) -> None:
-        rows = [(m, p, schema.json(), run, step) for m, p in sorted(entries.items())]
-        if not rows:
-            rows = [(None, None, schema.json(), run, step)]
-        df = self.spark.createDataFrame(
-            rows, "month string, path string, schema string, run string, step string")
-        df.coalesce(1).write.mode("errorifexists").parquet(path)
+    @staticmethod
+    def _encode(entries: dict[str, str], schema: StructType, run: str | None,
+                step: str | None) -> str:
+        return json.dumps({"entries": entries, "schema": schema.jsonValue(), "run": run,
+                           "step": step}, sort_keys=True)
 
     def _read_manifest(self, path: str, version: int = -1) -> Snapshot:
-        # A manifest has one row per month, so it is small and read on the driver.
-        rows = self.spark.read.parquet(path).collect()
-        entries = {r["month"]: r["path"] for r in rows if r["month"] is not None}
-        schema = StructType.fromJson(json.loads(rows[0]["schema"]))
-        return Snapshot(version, entries, schema, rows[0]["run"], rows[0]["step"])
+        doc = json.loads(self.fs.read_text(path))
+        return Snapshot(version, dict(doc["entries"]), StructType.fromJson(doc["schema"]),
+                        doc["run"], doc["step"])
 
     def versions(self) -> list[int]:
-        out = []
-        for name in self.fs.children(f"{self.root}/_snapshots"):
-            if name.isdigit() and self._complete(self._manifest_dir(int(name))):
-                out.append(int(name))
-        return sorted(out)
+        names = self.fs.children(f"{self.root}/_snapshots", files=True)
+        return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
 
     def exists(self) -> bool:
         return bool(self.versions())
@@ -125,15 +138,12 @@ class MonthlyTable:
         if not vs:
             raise FileNotFoundError(f"no table at {self.root}")
         v = vs[-1] if version is None else version
-        return self._read_manifest(self._manifest_dir(v), v)
+        return self._read_manifest(self._manifest_path(v), v)
 
     def staged(self, run: str, step: str) -> Snapshot | None:
-        """The finished staged snapshot of `step` in `run`, if any attempt completed it."""
-        base = f"{self.root}/_staged/{run}"
-        for name in sorted(self.fs.children(base)):
-            if name.startswith(f"{step}-") and self._complete(f"{base}/{name}"):
-                return self._read_manifest(f"{base}/{name}")
-        return None
+        """The staged snapshot of `step` in `run`, if an attempt finished it."""
+        path = f"{self._staged_base(run)}/{step}.json"
+        return self._read_manifest(path) if self.fs.exists(path) else None
 
     # -- reading --------------------------------------------------------------------------------
     def read_snapshot(self, snap: Snapshot) -> DataFrame:
@@ -149,10 +159,10 @@ class MonthlyTable:
     def _write_months(self, df: DataFrame) -> dict[str, str]:
         """Writes `df` as new month folders; returns month -> folder for the months written."""
         data_dir = f"{self.root}/data/{uuid.uuid4().hex}"
-        # Spread each month over several writers so a busy month is not one task's work.
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(self.writers_per_month))
+        # Rebalance by month: adaptive execution splits a busy month over several writers and
+        # merges quiet months, so files come out near the advisory partition size.
         (df.withColumn(MONTH_COL, _month_of(self.date_column))
-         .repartition(MONTH_COL, salt)
+         .hint("rebalance", MONTH_COL)
          .write.partitionBy(MONTH_COL).parquet(data_dir))
         prefix = f"{MONTH_COL}="
         return {name[len(prefix):]: f"{data_dir}/{name}"
@@ -160,20 +170,16 @@ class MonthlyTable:
 
     def _commit(self, entries: dict[str, str], schema: StructType, run: str | None,
                 step: str | None, staged: bool) -> Snapshot:
+        text = self._encode(entries, schema, run, step)
         if staged:
-            # Each attempt writes its own folder, so a crashed attempt never blocks a retry.
-            done = self.staged(run or "adhoc", step or "step")
-            if done is not None:
-                return done
-            path = self._staged_dir(run or "adhoc", f"{step or 'step'}-{uuid.uuid4().hex[:8]}")
-            self._write_manifest(path, entries, schema, run, step)
+            path = f"{self._staged_base(run or 'adhoc')}/{step or 'step'}.json"
+            self.fs.write_new(path, text)
             return self._read_manifest(path)
-        # Numbering skips folders of crashed commits; creating an existing folder fails, so
-        # two concurrent commits cannot both take a version.
-        taken = [int(n) for n in self.fs.children(f"{self.root}/_snapshots") if n.isdigit()]
-        v = (max(taken) + 1) if taken else 1
-        self._write_manifest(self._manifest_dir(v), entries, schema, run, step)
-        return Snapshot(v, entries, schema, run, step)
+        while True:
+            vs = self.versions()
+            v = (vs[-1] + 1) if vs else 1
+            if self.fs.write_new(self._manifest_path(v), text):
+                return Snapshot(v, entries, schema, run, step)
 
     def create(self, df: DataFrame) -> Snapshot:
         """Creates the table from `df` if it does not exist yet; returns the latest snapshot."""

@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +56,8 @@ class _FileUpserter:
         self.spark = table.spark
 
     def _applied(self) -> set[str]:
-        return set(self.table.fs.children(f"{self.work}/applied"))
+        names = self.table.fs.children(f"{self.work}/applied", files=True)
+        return {n[:-5] for n in names if n.endswith(".json")}
 
     def _staged_batches(self) -> dict[str, str]:
         """Batch id -> folder of its first complete staging attempt."""
@@ -88,8 +90,8 @@ class _FileUpserter:
             rows = clean_refresh(extracts.parse_lines(lines), self.categories, self.aliases)
             snap = self.table.upsert(self.table.snapshot(), rows, order="line_no",
                                      run="stream", step=name)
-            (self.spark.createDataFrame([(name, snap.version)], "file string, version int")
-             .write.mode("ignore").parquet(f"{self.work}/applied/{name}"))
+            self.table.fs.write_new(f"{self.work}/applied/{name}.json",
+                                    json.dumps({"file": name, "version": snap.version}))
 
 
 def upsert_stream(spark: SparkSession, lines_path: str, table: MonthlyTable,
