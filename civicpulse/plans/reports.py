@@ -215,7 +215,7 @@ def last_twelve_months(spark, sf_dir, n: int = 12):
 def map_points_sample(spark, sf_dir, year: int | None = None, month_name: str = "all",
                       color_by: str = "category", n: int = DEFAULTS.map_sample_rows,
                       seed: int = DEFAULTS.map_sample_seed):
-    return reports.map_points_sample(analytic_view(spark, sf_dir), year, month_name, color_by,
+    return reports.map_points_sample(read_requests(spark, sf_dir), year, month_name, color_by,
                                      n, seed)
 
 

@@ -18,10 +18,6 @@ REQUEST_SCHEMA = (
     "category string, latitude double, longitude double"
 )
 
-# Lookups are tiny configuration tables; a join broadcasts one only below this many rows.
-LOOKUP_BROADCAST_ROWS = 100_000
-
-
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
@@ -83,13 +79,3 @@ def _typed(schema: str) -> list[tuple[str, str]]:
         name, typ = part.strip().split(" ", 1)
         out.append((name, typ))
     return out
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
-    """Mark `df` for broadcast only after checking it holds at most `max_rows` rows.
-
-    Above the bound the frame is returned unmarked and the planner picks a shuffle join.
-    The check runs a count, so use it on lookups and other small derived tables.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -131,3 +131,25 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     a = rows_of_spark(marts.sla_risk(view.request_facts(req)))
     b = rows_of_spark(marts.sla_risk(view.request_facts(req.repartition(13))))
     assert a == b
+
+
+def test_map_sample_is_bounded_eligible_and_repeatable(spark, data_root):
+    from civicpulse.operators.reports import map_points_sample
+    from civicpulse.sources.tables import read_requests
+    req = read_requests(spark, f"{data_root}/sf0.1")
+    pdf = req.select("case_number", "created_date", "latitude", "longitude").toPandas()
+    located = pdf.dropna(subset=["latitude", "longitude", "created_date"])
+    year = int(pdf["created_date"].dropna().dt.year.max())
+    eligible = located[located["created_date"].dt.year == 2024]
+    a = map_points_sample(req, year=2024, n=500).collect()
+    b = map_points_sample(req, year=2024, n=500).collect()
+    assert len(a) == 500 and sorted(map(tuple, a)) == sorted(map(tuple, b))
+    assert {r.case_number for r in a} <= set(eligible["case_number"])
+    july = map_points_sample(req, year=2024, month_name="July", n=100000,
+                             color_by="resolution_days").collect()
+    assert len(july) == int((eligible["created_date"].dt.month == 7).sum())
+    assert all(r.label == "—" or r.label.endswith(" days") for r in july)
+    latest = map_points_sample(req).collect()
+    n_latest = int((located["created_date"].dt.year == year).sum())
+    assert len(latest) == min(2000, n_latest)
+    assert all(r.neighborhood == r.neighborhood.strip() for r in latest)
