@@ -1,0 +1 @@
+"""Readers of the stored tables and landed extracts, and the month-partitioned table store."""
