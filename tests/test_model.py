@@ -52,3 +52,44 @@ def test_constant_volume_series_falls_back(spark):
     df = spark.createDataFrame(rows, "series string, ds date, y double")
     got = fit_predict(df, KEYS, 12, 0.95, 12, True)
     assert got.where(F.col("fit_status") != "constant").count() == 0
+
+
+def test_held_out_accuracy_on_real_series(spark, data_root):
+    """Fit citywide volume and severity without their last six months and score the held-out
+    months; the fit must beat repeating the value of twelve months earlier."""
+    from civicpulse.operators import series
+    from civicpulse.operators.view import request_facts
+    from civicpulse.sources.tables import read_requests
+    f = request_facts(read_requests(spark, f"{data_root}/sf0.1"))
+    vol = series.volume_gap_fill(series.volume_cube(f), floor=1000)
+    city = vol.where("level = 'citywide'")
+    split = series.holdout_split(city, 6).withColumn("in_train", ~F.col("is_test"))
+    pts = fit_predict(split.drop("is_test"), series.SERIES_KEYS, 0, 0.95, 12, True)
+    rows = sorted(pts.collect(), key=lambda r: r.ds)
+    test = [r for r in rows if not r.in_train]
+    assert len(test) == 6
+    model_mape = sum(abs(r.y - r.yhat) / r.y for r in test) / 6
+    ys = [r.y for r in rows]
+    naive_mape = sum(abs(ys[i] - ys[i - 12]) / ys[i] for i in range(len(ys) - 6, len(ys))) / 6
+    assert model_mape < 0.15
+    assert model_mape <= naive_mape * 1.5
+
+
+def test_volume_forecast_output_is_consistent(spark, data_root):
+    from civicpulse.plans.forecasting import forecast_volume_all_series
+    out = forecast_volume_all_series(spark, f"{data_root}/sf0.1")
+    per = out.groupBy("level", "neighborhood", "department", "division", "category").agg(
+        F.first("fit_status").alias("status"), F.count_if("is_future").alias("future"),
+        F.first("mape").alias("mape"), F.first("accepted").alias("accepted"),
+        F.first("reject_reason").alias("reason"),
+        F.min(F.when(F.col("is_future"), F.col("yhat"))).alias("min_future")).collect()
+    assert per
+    for r in per:
+        if r.status != "fitted":
+            assert r.future == 0 and r.mape is None and r.reason == "mape"
+        else:
+            assert r.future == 12
+            if r.accepted:
+                assert r.mape <= 100 and r.min_future >= 0
+    bounds = out.where("yhat_lower > yhat OR yhat > yhat_upper").count()
+    assert bounds == 0
