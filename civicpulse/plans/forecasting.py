@@ -18,16 +18,20 @@ from civicpulse.functions.temporal import to_date
 from civicpulse.operators import model, scoring, series
 from civicpulse.operators.reports import top_values
 from civicpulse.operators.series import SERIES_KEYS
-from civicpulse.plans.reports import facts
+from civicpulse.plans.reports import cached_for_table, facts
 from civicpulse.session import checkpoint
 
 
 def volume_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return series.volume_cube(facts(spark, sf_dir))
+    """Monthly counts at eight levels, kept per table version like the stored cube."""
+    return cached_for_table(spark, sf_dir, "volume_cube",
+                            lambda: series.volume_cube(facts(spark, sf_dir)))
 
 
 def severity_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return series.severity_cube(facts(spark, sf_dir))
+    """Monthly mean capped resolution days at eight levels, kept per table version."""
+    return cached_for_table(spark, sf_dir, "severity_cube",
+                            lambda: series.severity_cube(facts(spark, sf_dir)))
 
 
 def low_volume_months(spark, sf_dir, floor: int = DEFAULTS.city_floor):
@@ -39,8 +43,8 @@ def volume_series_gap_fill(spark, sf_dir, floor: int = DEFAULTS.city_floor):
 
 
 def severity_series_gap_fill(spark, sf_dir, floor: int = DEFAULTS.city_floor):
-    f = facts(spark, sf_dir)
-    return series.severity_gap_fill(series.severity_cube(f), series.volume_cube(f), floor)
+    return series.severity_gap_fill(severity_cube(spark, sf_dir), volume_cube(spark, sf_dir),
+                                    floor)
 
 
 def monthly_resample_floor(spark, sf_dir, city_floor: int = DEFAULTS.city_floor,
@@ -57,16 +61,14 @@ def strict_centered_mean(spark, sf_dir):
 
 
 def series_trend_and_change(spark, sf_dir):
-    f = facts(spark, sf_dir)
-    return series.trend_and_change(series.volume_cube(f), series.severity_cube(f))
+    return series.trend_and_change(volume_cube(spark, sf_dir), severity_cube(spark, sf_dir))
 
 
 def forecast_fallback_series(spark, sf_dir, floor: int = DEFAULTS.city_floor):
-    f = facts(spark, sf_dir)
-    vol = series.volume_cube(f)
+    vol = volume_cube(spark, sf_dir)
     v = scoring.fallback_series(series.volume_gap_fill(vol, floor), VOLUME)
-    s = scoring.fallback_series(series.severity_gap_fill(series.severity_cube(f), vol, floor),
-                                SEVERITY)
+    s = scoring.fallback_series(series.severity_gap_fill(severity_cube(spark, sf_dir), vol,
+                                                         floor), SEVERITY)
     return v.unionByName(s)
 
 
@@ -88,10 +90,10 @@ def fit_status(points: DataFrame) -> DataFrame:
 
 def fit_predict_all_series(spark, sf_dir, floor: int = DEFAULTS.city_floor):
     """Predictions with intervals for every volume and severity series, history and future."""
-    f = facts(spark, sf_dir)
-    vol = series.volume_cube(f)
+    vol = volume_cube(spark, sf_dir)
     v = forecast_points(series.volume_gap_fill(vol, floor), VOLUME)
-    s = forecast_points(series.severity_gap_fill(series.severity_cube(f), vol, floor), SEVERITY)
+    s = forecast_points(series.severity_gap_fill(severity_cube(spark, sf_dir), vol, floor),
+                        SEVERITY)
     return (v.withColumn("kind", F.lit("volume"))
             .unionByName(s.withColumn("kind", F.lit("severity"))))
 
@@ -115,8 +117,8 @@ def forecast_severity_all_series(spark, sf_dir, as_of: str = "2026-01-20",
                                  horizon: int = SEVERITY.horizon):
     """Every severity series: the horizon anchored at as_of's month, with MAPE and
     reliability per series."""
-    f = facts(spark, sf_dir)
-    gap = series.severity_gap_fill(series.severity_cube(f), series.volume_cube(f), floor)
+    gap = series.severity_gap_fill(severity_cube(spark, sf_dir), volume_cube(spark, sf_dir),
+                                   floor)
     points = forecast_points(gap, SEVERITY, horizon)
     status = scoring.series_status(points, fit_status(points), SEVERITY)
     anchored = scoring.anchor_horizon(points, to_date(as_of), horizon)
@@ -173,8 +175,9 @@ def neighborhood_volume_leaderboard(spark, sf_dir, k: int = 3,
     return ranked.withColumn("rank", F.row_number().over(w))
 
 
-def _severity_citywide(f: DataFrame, floor: int) -> DataFrame:
-    gap = series.severity_gap_fill(series.severity_cube(f), series.volume_cube(f), floor)
+def _severity_citywide(spark, sf_dir, floor: int) -> DataFrame:
+    gap = series.severity_gap_fill(severity_cube(spark, sf_dir), volume_cube(spark, sf_dir),
+                                   floor)
     return gap.where(F.col("level") == "citywide")
 
 
@@ -182,8 +185,7 @@ def citywide_severity_backtest(spark, sf_dir, floor: int = DEFAULTS.city_floor,
                                holdout: int = DEFAULTS.holdout_rows, horizon: int = 12):
     """Citywide severity with the last `holdout` rows held out: fit on the rest, predict the
     held-out rows and `horizon` further months, MAPE over fitted and held-out rows."""
-    f = facts(spark, sf_dir)
-    s = series.holdout_split(_severity_citywide(f, floor), holdout)
+    s = series.holdout_split(_severity_citywide(spark, sf_dir, floor), holdout)
     s = s.withColumn("in_train", ~F.col("is_test"))
     points = model.fit_predict(s, SERIES_KEYS, horizon, SEVERITY.interval_width,
                                SEVERITY.min_rows, False)
@@ -198,8 +200,8 @@ def neighborhood_severity_backtest(spark, sf_dir, k: int = 3, floor: int = DEFAU
     """For the busiest neighborhoods: severity with `holdout` rows held out, fitted on the
     rest; MAPE on the held-out rows only."""
     f = facts(spark, sf_dir)
-    sev = series.severity_cube(f)
-    low = series.low_volume_months(series.volume_cube(f), floor)
+    sev = severity_cube(spark, sf_dir)
+    low = series.low_volume_months(volume_cube(spark, sf_dir), floor)
     hood = (sev.where(F.col("level") == "neighborhood").join(low.select("ds"), "ds", "left_anti")
             .join(_busiest_neighborhoods(f, k).withColumnRenamed("series", "neighborhood"),
                   "neighborhood", "left_semi"))

@@ -20,21 +20,32 @@ from civicpulse.operators import audits, marts, reports, view
 from civicpulse.sources.tables import read_categories, read_requests, table_signature
 
 
-_FACTS: dict[tuple, DataFrame] = {}
+_CACHE: dict[tuple, DataFrame] = {}
+_VERSIONS_KEPT = 4
+
+
+def cached_for_table(spark: SparkSession, sf_dir: str, name: str, build) -> DataFrame:
+    """`build()` persisted (memory, spilling to disk) once per session, table version and
+    name; entries of the least recently used table versions beyond a few are released. A lost
+    block is recomputed from the table."""
+    version = (id(spark), table_signature(spark, sf_dir, "service_requests"))
+    key = (*version, name)
+    hit = _CACHE.pop(key, None)
+    if hit is None:
+        hit = build().persist(StorageLevel.MEMORY_AND_DISK)
+    _CACHE[key] = hit
+    versions = list(dict.fromkeys(k[:2] for k in reversed(_CACHE)))
+    for stale in versions[_VERSIONS_KEPT:]:
+        for k in [k for k in _CACHE if k[:2] == stale]:
+            _CACHE.pop(k).unpersist()
+    return hit
 
 
 def facts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Weighted request facts of the table in `sf_dir`, computed once per table version and
-    session and kept persisted (memory, spilling to disk) for the reports that follow, the way
-    a dashboard loads its view once. A lost block is recomputed from the table."""
-    key = (id(spark), table_signature(spark, sf_dir, "service_requests"))
-    cached = _FACTS.get(key)
-    if cached is None:
-        cached = view.request_facts(read_requests(spark, sf_dir)).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        _FACTS.clear()
-        _FACTS[key] = cached
-    return cached
+    """Weighted request facts of the table in `sf_dir`, built once per table version and
+    session for the reports that follow, the way a dashboard loads its view once."""
+    return cached_for_table(spark, sf_dir, "facts",
+                            lambda: view.request_facts(read_requests(spark, sf_dir)))
 
 
 def analytic_view(spark: SparkSession, sf_dir: str) -> DataFrame:
