@@ -500,6 +500,48 @@ SELECT kind, level, neighborhood, department, division, category, ds, y,
 FROM w
 """
 
+_SEVERITY_CTES = f"""{_VIEW},
+vb AS (SELECT * FROM v WHERE ds IS NOT NULL AND ds < (SELECT max(ds) FROM v WHERE ds IS NOT NULL)),
+low AS (SELECT ds FROM vb GROUP BY ds HAVING count(*) < 1000),
+cap AS (SELECT quantile_cont(days, 0.95) AS c FROM v),
+capped AS (SELECT v.*, CASE WHEN days > c THEN c ELSE days END AS y0 FROM v, cap),
+kept AS (SELECT * FROM capped WHERE ds IS NOT NULL AND ds <= last_day(
+           (SELECT max(ds) FROM v WHERE ds IS NOT NULL) - INTERVAL 2 MONTH)),
+med AS (SELECT ct, median(y0) AS m FROM kept WHERE y0 IS NOT NULL GROUP BY ct),
+b AS (SELECT kept.*, coalesce(y0, med.m) AS yy FROM kept LEFT JOIN med USING (ct)
+      WHERE coalesce(y0, med.m) IS NOT NULL),
+sev AS ({_cube('b', 'avg(yy)')})"""
+
+SEVERITY_SERIES_GAP_FILL_SQL = f"""
+WITH {_SEVERITY_CTES},
+obs AS (SELECT * FROM sev WHERE level = 'citywide' OR ds NOT IN (SELECT ds FROM low)),
+span AS (SELECT level, neighborhood, department, division, category, min(ds) AS a, max(ds) AS z
+         FROM obs GROUP BY ALL),
+cal AS (SELECT level, neighborhood, department, division, category,
+               CAST(last_day(d) AS DATE) AS ds
+        FROM span, range(date_trunc('month', a), date_trunc('month', z) + INTERVAL 1 MONTH,
+                         INTERVAL 1 MONTH) t(d)),
+j AS (SELECT cal.*, obs.y FROM cal
+      LEFT JOIN obs USING (level, neighborhood, department, division, category, ds)
+      WHERE cal.level = 'citywide' OR cal.ds NOT IN (SELECT ds FROM low)),
+i AS (SELECT *, row_number() OVER (PARTITION BY level, neighborhood, department, division,
+                                   category ORDER BY ds) AS i FROM j),
+w AS (SELECT *,
+        last_value(y IGNORE NULLS) OVER p AS py,
+        last_value(CASE WHEN y IS NOT NULL THEN i END IGNORE NULLS) OVER p AS pi,
+        first_value(y IGNORE NULLS) OVER n AS ny,
+        first_value(CASE WHEN y IS NOT NULL THEN i END IGNORE NULLS) OVER n AS ni
+      FROM i
+      WINDOW p AS (PARTITION BY level, neighborhood, department, division, category ORDER BY ds
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             n AS (PARTITION BY level, neighborhood, department, division, category ORDER BY ds
+                   ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT level, neighborhood, department, division, category, ds,
+       CAST(CASE WHEN y IS NOT NULL THEN y WHEN py IS NULL THEN ny WHEN ny IS NULL THEN py
+            ELSE py + (ny - py) * (i - pi) / (ni - pi) END AS DOUBLE) AS y
+FROM w
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "monthly_trend": MONTHLY_TREND_SQL,
     "seasonal_trend": SEASONAL_TREND_SQL,
@@ -549,4 +591,5 @@ ORACLE_SQL: dict[str, str] = {
     "volume_series_gap_fill": VOLUME_SERIES_GAP_FILL_SQL,
     "monthly_resample_floor": MONTHLY_RESAMPLE_FLOOR_SQL,
     "series_trend_and_change": SERIES_TREND_AND_CHANGE_SQL,
+    "severity_series_gap_fill": SEVERITY_SERIES_GAP_FILL_SQL,
 }
