@@ -2,7 +2,7 @@
 
 All series of a cube are processed together: cubes are grouping-set aggregates, gap filling and
 window statistics are joins and windows partitioned by the series keys, and the model fits every
-series in one ``applyInPandas`` pass. No loop over months, levels or series runs on the driver.
+series in one ``mapInPandas`` pass. No loop over months, levels or series runs on the driver.
 """
 
 from __future__ import annotations
