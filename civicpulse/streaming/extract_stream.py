@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import json
 import uuid
 
@@ -24,6 +25,26 @@ from civicpulse.operators.cleaning import REQUEST_FIELDS, apply_aliases, clean_r
 from civicpulse.sources import extracts
 from civicpulse.sources.table_store import MonthlyTable
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextlib.contextmanager
+def _session_conf(spark: SparkSession, values: dict[str, str]):
+    """Sets session settings for the duration of the block, restoring the previous ones."""
+    old = {k: spark.conf.get(k, None) for k in values}
+    for k, v in values.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 LINE_SCHEMA = ("line_id bigint, file_name string, line_no int, line binary, "
                "landed_at timestamp_ntz")
 
@@ -128,7 +149,11 @@ def monthly_volume_stream(spark: SparkSession, lines_path: str, aliases: DataFra
     query = (counts.writeStream.outputMode("complete").foreachBatch(write)
              .option("checkpointLocation", checkpoint))
     query = query.trigger(availableNow=True) if available_now else query
-    return query.start()
+    # The deduplication state holds every (month, neighborhood, case) seen, so it lives in
+    # RocksDB (on local disk, checkpointed with the query) instead of executor memory. The
+    # setting is fixed into the query's checkpoint when it first starts.
+    with _session_conf(spark, {STATE_STORE_CONF: ROCKSDB_PROVIDER}):
+        return query.start()
 
 
 def latest_counts(spark: SparkSession, output: str) -> DataFrame:
