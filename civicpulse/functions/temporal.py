@@ -27,25 +27,27 @@ def parse_timestamp(c: str | Column) -> Column:
     return F.when(x.rlike(EXTRACT_TIMESTAMP_PATTERN), x.try_cast("timestamp_ntz"))
 
 
-def _seconds_of_day(name: str) -> Column:
+def _micros_of_day(name: str) -> Column:
     c = F.col(name)
-    return (F.hour(c) * 3600 + F.minute(c) * 60).cast("decimal(20,6)") + \
-        F.expr(f"extract(SECOND FROM `{name}`)")
+    whole = (F.hour(c) * 3600 + F.minute(c) * 60).cast("bigint") * 1_000_000
+    return whole + (F.expr(f"extract(SECOND FROM `{name}`)") * 1_000_000).cast("bigint")
 
 
-def elapsed_seconds(created: str = "created_date", closed: str = "closed_date") -> Column:
-    """Exact wall-clock seconds from `created` to `closed` as a decimal.
+def elapsed_micros(created: str = "created_date", closed: str = "closed_date") -> Column:
+    """Exact wall-clock microseconds from `created` to `closed`.
 
     Built from the calendar-day difference and the time of day, so no time zone (and no
     daylight-saving shift of the session zone) enters the result.
     """
-    days = F.datediff(F.to_date(closed), F.to_date(created)).cast("decimal(20,6)")
-    return days * F.lit(86400) + _seconds_of_day(closed) - _seconds_of_day(created)
+    days = F.datediff(F.to_date(closed), F.to_date(created)).cast("bigint")
+    return days * MICROS_PER_DAY + _micros_of_day(closed) - _micros_of_day(created)
 
 
 def resolution_days(created: str = "created_date", closed: str = "closed_date") -> Column:
-    """Elapsed days rounded half to even (2.5 -> 2); null if a date is null; negatives kept."""
-    return F.bround(elapsed_seconds(created, closed) / F.lit(86400)).cast("bigint")
+    """Elapsed days rounded half to even (2.5 -> 2); null if a date is null; negatives kept.
+
+    Spans stay far below 2**53 microseconds, so the division is exact for half days."""
+    return F.bround(elapsed_micros(created, closed) / F.lit(float(MICROS_PER_DAY))).cast("bigint")
 
 
 def month_end(c: str | Column) -> Column:
