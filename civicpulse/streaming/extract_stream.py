@@ -93,21 +93,28 @@ class _FileUpserter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         bid = f"b{batch_id:012d}"
         if bid not in self._staged_batches():
-            # A replayed micro-batch writes a new attempt folder; only one complete attempt
-            # per batch id is ever read.
-            batch.write.parquet(f"{self.work}/lines/{bid}-{uuid.uuid4().hex[:8]}")
-        paths = list(self._staged_batches().values())
-        all_lines = self.spark.read.schema(LINE_SCHEMA).parquet(*paths)
-        files = (all_lines.groupBy("file_name")
-                 .agg(F.max("landed_at").alias("landed_at"), F.max("line_no").alias("last"),
-                      F.count_distinct("line_no").alias("seen")))
-        complete = files.where(F.col("seen") == F.col("last"))
+            # Lines are staged per landed file; a replayed micro-batch writes a new attempt
+            # folder and only one complete attempt per batch id is ever read.
+            (batch.withColumn("part_file", F.col("file_name"))
+             .write.partitionBy("part_file")
+             .parquet(f"{self.work}/lines/{bid}-{uuid.uuid4().hex[:8]}"))
+        # Only files with lines in this micro-batch can have become complete; the listing is
+        # one row per landed file.
+        touched = sorted(r["file_name"] for r in batch.select("file_name").distinct().collect())
         applied = self._applied()
-        # One row per landed file: the listing is small and drives the per-file commits.
-        todo = [r["file_name"] for r in complete.orderBy("landed_at", "file_name").collect()
-                if r["file_name"] not in applied]
-        for name in todo:
-            lines = all_lines.where(F.col("file_name") == name)
+        folders = list(self._staged_batches().values())
+        candidates = []
+        for name in touched:
+            if name in applied:
+                continue
+            paths = [f"{f}/part_file={name}" for f in folders
+                     if self.table.fs.exists(f"{f}/part_file={name}")]
+            lines = self.spark.read.schema(LINE_SCHEMA).parquet(*paths)
+            stats = lines.agg(F.max("landed_at").alias("t"), F.max("line_no").alias("last"),
+                              F.count_distinct("line_no").alias("seen")).first()
+            if stats["seen"] == stats["last"]:
+                candidates.append((stats["t"], name, lines))
+        for _, name, lines in sorted(candidates, key=lambda c: (c[0], c[1])):
             rows = clean_refresh(extracts.parse_lines(lines), self.categories, self.aliases)
             snap = self.table.upsert(self.table.snapshot(), rows, order="line_no",
                                      run="stream", step=name)
@@ -117,10 +124,11 @@ class _FileUpserter:
 
 def upsert_stream(spark: SparkSession, lines_path: str, table: MonthlyTable,
                   categories: DataFrame, aliases: DataFrame, checkpoint: str,
-                  available_now: bool = True):
+                  available_now: bool = True, max_files_per_trigger: int | None = None):
     """Starts the stream that keeps `table` current from landed year-to-date files."""
     sink = _FileUpserter(table, categories, aliases, f"{table.root}/_stream")
-    query = (_year_to_date(read_line_stream(spark, lines_path)).writeStream
+    source = read_line_stream(spark, lines_path, max_files_per_trigger)
+    query = (_year_to_date(source).writeStream
              .foreachBatch(sink).option("checkpointLocation", checkpoint))
     query = query.trigger(availableNow=True) if available_now else query
     return query.start()
