@@ -35,36 +35,44 @@ def severity_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def low_volume_months(spark, sf_dir, floor: int = DEFAULTS.city_floor):
+    """Months whose citywide volume is below the validity floor."""
     return series.low_volume_months(volume_cube(spark, sf_dir), floor)
 
 
 def volume_series_gap_fill(spark, sf_dir, floor: int = DEFAULTS.city_floor):
+    """Complete monthly volume series of every level: gaps are zero, low months stay out."""
     return series.volume_gap_fill(volume_cube(spark, sf_dir), floor)
 
 
 def severity_series_gap_fill(spark, sf_dir, floor: int = DEFAULTS.city_floor):
+    """Complete monthly severity series, interpolated by row position."""
     return series.severity_gap_fill(severity_cube(spark, sf_dir), volume_cube(spark, sf_dir),
                                     floor)
 
 
 def monthly_resample_floor(spark, sf_dir, city_floor: int = DEFAULTS.city_floor,
                            neighborhood_floor: int = DEFAULTS.neighborhood_floor):
+    """Well-filled monthly counts for the city and each neighborhood, last month dropped."""
     return series.monthly_resample_floor(facts(spark, sf_dir), city_floor, neighborhood_floor)
 
 
 def holdout_split(spark, sf_dir, n: int = DEFAULTS.holdout_rows):
+    """Marks the last rows of every volume series as the test set."""
     return series.holdout_split(volume_cube(spark, sf_dir), n)
 
 
 def strict_centered_mean(spark, sf_dir):
+    """Three-row centred mean of every volume series, only where both neighbours exist."""
     return series.strict_centered_mean(volume_cube(spark, sf_dir))
 
 
 def series_trend_and_change(spark, sf_dir):
+    """Rolling trend and month-on-month change of every volume and severity series."""
     return series.trend_and_change(volume_cube(spark, sf_dir), severity_cube(spark, sf_dir))
 
 
 def forecast_fallback_series(spark, sf_dir, floor: int = DEFAULTS.city_floor):
+    """Series too short or constant to fit, with the reason."""
     vol = volume_cube(spark, sf_dir)
     v = scoring.fallback_series(series.volume_gap_fill(vol, floor), VOLUME)
     s = scoring.fallback_series(series.severity_gap_fill(severity_cube(spark, sf_dir), vol,
