@@ -43,7 +43,8 @@ def _level_column() -> Column:
         cond = F.lit(True)
         for lab in _LABELS:
             cond = cond & (flags[lab] if lab in labels else ~flags[lab])
-        expr = F.when(cond, F.lit(name)) if expr is None else F.when(cond, F.lit(name)).otherwise(expr)
+        labelled = F.when(cond, F.lit(name))
+        expr = labelled if expr is None else labelled.otherwise(expr)
     return expr
 
 
