@@ -139,10 +139,3 @@ def parse_lines(lines: DataFrame, layouts=LAYOUTS, keep_malformed: bool = False)
 def parsed_extract_rows(lines: DataFrame) -> DataFrame:
     """The public shape of parsed lines: file, line number and the nine fields."""
     return parse_lines(lines).select("file_name", "line_no", *FIELDS)
-
-
-def latest_year_to_date_files(lines: DataFrame, year: int) -> DataFrame:
-    """Name and landing time of the latest-landed year-to-date file of `year` (one row)."""
-    files = (lines.where(F.col("file_name").startswith(f"{YEAR_TO_DATE.prefix}{year}"))
-             .groupBy("file_name").agg(F.max("landed_at").alias("landed_at")))
-    return (files.orderBy(F.col("landed_at").desc(), F.col("file_name").desc()).limit(1))
