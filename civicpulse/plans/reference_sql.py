@@ -593,3 +593,20 @@ ORACLE_SQL: dict[str, str] = {
     "series_trend_and_change": SERIES_TREND_AND_CHANGE_SQL,
     "severity_series_gap_fill": SEVERITY_SERIES_GAP_FILL_SQL,
 }
+
+FORECAST_FALLBACK_SERIES_SQL = f"""
+WITH vg AS ({VOLUME_SERIES_GAP_FILL_SQL}),
+sg AS ({SEVERITY_SERIES_GAP_FILL_SQL}),
+v AS (SELECT 'volume' AS kind, level, neighborhood, department, division, category,
+             count(*) AS rows, CASE WHEN count(*) < 12 THEN 'short'
+                                    WHEN min(y) = max(y) THEN 'constant' END AS reason
+      FROM vg GROUP BY ALL),
+s AS (SELECT 'severity' AS kind, level, neighborhood, department, division, category,
+             count(*) AS rows, CASE WHEN count(*) < 6 THEN 'short' END AS reason
+      FROM sg GROUP BY ALL)
+SELECT * FROM v WHERE reason IS NOT NULL
+UNION ALL
+SELECT * FROM s WHERE reason IS NOT NULL
+"""
+
+ORACLE_SQL["forecast_fallback_series"] = FORECAST_FALLBACK_SERIES_SQL
