@@ -79,8 +79,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) ->
         .join(anchors, "shingle")
         .select("doc_id", "item_id", "n", F.expr("greatest(place - at, 0)").alias("first_word"))
         .distinct(), "windows")
+    # The windows grow with the corpus, so they are merged with the texts and never broadcast.
     shingled = (docs.join(windows.groupBy("doc_id").agg(F.collect_list(
-                    F.struct("item_id", "n", "first_word")).alias("windows")), "doc_id")
+                    F.struct("item_id", "n", "first_word")).alias("windows")).hint("merge"), "doc_id")
                 .select("doc_id", "windows", _words("text").alias("words"))
                 .select("doc_id", "windows", _shingles("words").alias("shingles"))
                 .select("doc_id", F.expr("""explode(transform(windows, w -> struct(
