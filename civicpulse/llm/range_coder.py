@@ -14,7 +14,8 @@ import numpy as np
 
 _SCALE = 1 << 20        # share of the range that order 0 divides; vocabularies must be smaller
 _TOP_WEIGHT = 1 << 22   # most that one single-id prediction may add
-_LEVELS = 8             # confidence levels of a prediction
+_LEVEL_BITS = 3
+_LEVELS = 1 << _LEVEL_BITS  # confidence levels of a prediction
 _CONTEXTS = 1 << 18     # slots for pairs of previous ids
 _REFRESH = 16           # steps between updates of the order-0 table
 _LANE_IDS, _MOST_LANES = 256, 4096
@@ -29,8 +30,8 @@ class _Model:
         self._counts = np.zeros(vocabulary, dtype=np.int64)
         self._fresh: list[np.ndarray] = []
         self._step = 0
-        self._guess = [np.zeros(vocabulary, dtype=np.int32), np.zeros(_CONTEXTS, dtype=np.int32)]
-        self._trust = [np.zeros(vocabulary, dtype=np.int8), np.zeros(_CONTEXTS, dtype=np.int8)]
+        # For each context of one and of two ids: the id expected next, times _LEVELS, plus a level.
+        self._expected = [np.zeros(vocabulary, dtype=np.int64), np.zeros(_CONTEXTS, dtype=np.int64)]
         self._came_true = np.full((2, _LEVELS), 0.02)
         self._tried = np.ones((2, _LEVELS))
         self._slots = [np.zeros(lanes, dtype=np.int64), np.zeros(lanes, dtype=np.int64)]
@@ -48,28 +49,29 @@ class _Model:
         self._weights = np.minimum(odds * _SCALE, _TOP_WEIGHT).astype(np.int64)
 
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Two ids for each lane, the smaller first, and the weight of either."""
-        ids = [self._guess[k][self._slots[k]] for k in (0, 1)]
-        self._levels = [self._trust[k][self._slots[k]] for k in (0, 1)]
-        weights = [self._weights[k][self._levels[k]] for k in (0, 1)]
-        self._ids = ids
-        swap = ids[0] > ids[1]
-        return (np.where(swap, ids[1], ids[0]), np.where(swap, weights[1], weights[0]),
-                np.where(swap, ids[0], ids[1]), np.where(swap, weights[0], weights[1]))
+        """For each lane, the ids expected after one and after two ids, each with its weight."""
+        self._now = [self._expected[k][self._slots[k]] for k in (0, 1)]
+        self._levels = [now & (_LEVELS - 1) for now in self._now]
+        self._ids = [now >> _LEVEL_BITS for now in self._now]
+        return (self._ids[0], self._weights[0][self._levels[0]],
+                self._ids[1], self._weights[1][self._levels[1]])
 
     def learn(self, ids: np.ndarray) -> None:
+        self._step += 1
+        refresh = self._step < _REFRESH or self._step % _REFRESH == 0
         for k in (0, 1):
-            true, level, slot = self._ids[k] == ids, self._levels[k], self._slots[k]
-            self._tried[k] += np.bincount(level, minlength=_LEVELS)
-            self._came_true[k] += np.bincount(level[true], minlength=_LEVELS)
-            self._trust[k][slot] = np.where(true, np.minimum(level + 1, _LEVELS - 1), level >> 1)
-            renew = slot[~true & (level < 2)]
-            self._guess[k][renew] = ids[~true & (level < 2)]
+            true, level, now = self._ids[k] == ids, self._levels[k], self._now[k]
+            if refresh:
+                self._tried[k] += np.bincount(level, minlength=_LEVELS)
+                self._came_true[k] += np.bincount(level[true], minlength=_LEVELS)
+            # A level rises when the id comes and halves when it doesn't; at the bottom, the id that
+            # came takes the place.
+            missed = np.where(level < 2, ids << _LEVEL_BITS, now - level + (level >> 1))
+            self._expected[k][self._slots[k]] = np.where(true, now + (level < _LEVELS - 1), missed)
         self._slots = [ids, (ids * 0x9E3779B1 + self._last * 0x85EBCA6B >> 7) & (_CONTEXTS - 1)]
         self._last = ids
         self._fresh.append(ids)
-        self._step += 1
-        if self._step < _REFRESH or self._step % _REFRESH == 0:
+        if refresh:
             self._counts += np.bincount(np.concatenate(self._fresh), minlength=len(self._counts))
             self._fresh = []
             self._tabulate()
@@ -94,8 +96,8 @@ def encode_ids(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray
         a, wa, b, wb = model.predict()
         table = model.table
         below = table[x]
-        size = table[x + 1] - below + np.where(a == x, wa, 0) + np.where(b == x, wb, 0)
-        below += np.where(a < x, wa, 0) + np.where(b < x, wb, 0)
+        size = table[x + 1] - below + (a == x) * wa + (b == x) * wb
+        below += (a < x) * wa + (b < x) * wb
         unit = span // (wa + wb + _SCALE).astype(_U)
         low += unit * below.astype(_U)
         span = unit * size.astype(_U)
@@ -139,14 +141,16 @@ def decode_ids(words: np.ndarray, sizes: np.ndarray, count: int, vocabulary: int
         total = wa + wb + _SCALE
         unit = span // total.astype(_U)
         place = np.minimum((code - low) // unit, (total - 1).astype(_U)).astype(np.int64)
-        for guess, weight in ((a, wa), (b, wb)):
+        swap = a > b
+        for guess, weight in ((np.where(swap, b, a), np.where(swap, wb, wa)),
+                              (np.where(swap, a, b), np.where(swap, wa, wb))):
             start = table[guess]
             past = place >= table[guess + 1] + weight
             place = np.where(past, place - weight, np.minimum(place, start))
         x = np.searchsorted(table, place, side="right") - 1
         below = table[x]
-        size = table[x + 1] - below + np.where(a == x, wa, 0) + np.where(b == x, wb, 0)
-        below += np.where(a < x, wa, 0) + np.where(b < x, wb, 0)
+        size = table[x + 1] - below + (a == x) * wa + (b == x) * wb
+        below += (a < x) * wa + (b < x) * wb
         low += unit * below.astype(_U)
         span = unit * size.astype(_U)
         while True:
