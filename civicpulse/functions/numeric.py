@@ -12,10 +12,14 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def parse_number(c: str | Column) -> Column:
-    """Text to double; text that is not a number, and NaN, become null."""
-    x = _col(c).try_cast("double")
-    return F.when(~F.isnan(x), x)
+    """Text to double; everything but a plain decimal number becomes null. A cast alone would also
+    take `29.7d` or `0x1p5`."""
+    text = _col(c).cast("string")
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def round_half_even(c: str | Column, digits: int = 0) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from civicpulse.config import DEFAULTS, GRAFFITI_CATEGORY, ServiceArea
 from civicpulse.functions import (inside_area, month_ends_between, parse_number,
                                   parse_timestamp)
+from civicpulse.session import stored
 
 ENTITY_DIMS = ("department", "division", "neighborhood")
 
@@ -38,7 +39,7 @@ def outside_box_rows(parsed: DataFrame, area: ServiceArea = DEFAULTS.area) -> Da
                          parse_number("longitude").alias("longitude"))
     out = rows.where(~inside_area("latitude", "longitude", area))
     per_file = out.groupBy("file_name").agg(F.count(F.lit(1)).cast("bigint").alias("file_count"))
-    return out.join(per_file, "file_name")
+    return out.join(stored(per_file, "file-counts"), "file_name")
 
 
 def unmapped_case_types(parsed: DataFrame, categories: DataFrame) -> DataFrame:

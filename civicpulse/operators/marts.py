@@ -18,6 +18,7 @@ from civicpulse.config import DEFAULTS
 from civicpulse.functions import MONTH_NAMES, round_half_even
 from civicpulse.operators.view import (mean_days, median_days, quantile_days, resolved_rows,
                                        rows, share_pct, with_month_columns)
+from civicpulse.session import stored
 
 REPORT_DIMS = ("neighborhood", "department", "category")
 SUMMARY_DIMS = ("department", "category", "neighborhood")
@@ -217,9 +218,9 @@ def sla_thresholds(facts: DataFrame, q: float = DEFAULTS.sla_quantile) -> DataFr
 
 
 def with_thresholds(facts: DataFrame, q: float = DEFAULTS.sla_quantile) -> DataFrame:
-    """Attach each row's category threshold. The threshold table has one row per category;
-    adaptive execution broadcasts it once its measured size is known to be small."""
-    return facts.join(sla_thresholds(facts, q), "category", "left")
+    """Attach each row's category threshold. The thresholds are stored first: their size is then
+    known to be small, and the facts are joined without being shuffled by category."""
+    return facts.join(stored(sla_thresholds(facts, q), "thresholds"), "category", "left")
 
 
 def sla_risk(facts: DataFrame, q: float = DEFAULTS.sla_quantile, dims=SUMMARY_DIMS) -> DataFrame:

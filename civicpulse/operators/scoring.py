@@ -70,10 +70,13 @@ def series_status(points: DataFrame, fit_status: DataFrame, settings: ForecastSe
 
 
 def selection_gate(status: DataFrame, points: DataFrame, keys: Sequence[str] = SERIES_KEYS,
-                   group: str = "level") -> DataFrame:
-    """Whether a selection of series can be shown: 'negative' if any selected series was
+                   group: str = "level", selected: DataFrame | None = None) -> DataFrame:
+    """Whether a selection of series (`selected`: their keys; all by default) can be shown:
+    'negative' if any selected series was
     rejected for a negative prediction, 'none_left' if none was accepted, 'zero_total' if the
     accepted series' rounded future predictions sum to 0."""
+    if selected is not None:
+        status = status.join(selected.select(*keys), list(keys), "left_semi")
     fut = (points.where(F.col("is_future")).join(status.where(F.col("accepted"))
                                                  .select(*keys), list(keys), "left_semi")
            .groupBy(group).agg(F.sum(F.rint("yhat")).alias("_total")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from civicpulse.config import ALL, CITYWIDE, DEFAULTS
 from civicpulse.functions import add_month_ends, month_ends_between, percent_change
 from civicpulse.operators.view import quantile_days, rows
+from civicpulse.session import stored
 
 SERIES_KEYS = ("level", "neighborhood", "department", "division", "category")
 
@@ -108,7 +109,8 @@ def severity_cube(facts: DataFrame, cap_q: float = DEFAULTS.severity_cap_quantil
     kept = drop_latest_months(capped, 2)
     medians = (kept.where(F.col("y").isNotNull()).groupBy("case_type")
                .agg(F.percentile("y", F.lit(0.5), F.col("n")).alias("_med")))
-    filled = (kept.join(medians, "case_type", "left")
+    # Stored first, so the facts are not shuffled by case type to meet a few hundred medians.
+    filled = (kept.join(stored(medians, "medians"), "case_type", "left")
               .withColumn("y", F.coalesce("y", "_med")).where(F.col("y").isNotNull()))
     mean = F.sum(F.col("y") * F.col("n")) / F.sum("n")
     return _eight_levels(filled, mean.cast("double"))

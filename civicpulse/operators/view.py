@@ -7,7 +7,8 @@ Two shapes:
 * ``request_facts`` is what the marts aggregate from. It first counts requests per distinct
   combination of raw labels, created month and resolution days (a hash aggregate that Spark
   combines map-side, so a hot case type or neighborhood never reaches one task as raw rows),
-  then normalises the labels of that much smaller table. Every mart then sums the weight ``n``
+  then normalises the labels of the counted table, which stops growing once combinations repeat.
+  Every mart then sums the weight ``n``
   and uses frequency-weighted exact percentiles, so results equal those over raw rows.
 """
 
@@ -23,48 +24,13 @@ from civicpulse.functions import (month_end, month_name, normalize_label, resolu
 FACT_LABELS = LABEL_COLUMNS
 
 
-# A label dictionary is broadcast only up to this many distinct labels; beyond it every row
-# is normalised by the expression itself.
-DICTIONARY_BROADCAST_ROWS = 200_000
-
-
-def label_dictionary(df: DataFrame, labels=LABEL_COLUMNS) -> DataFrame:
-    """Each distinct raw label of `labels` (any column) with its normalised form."""
-    values = df.select(F.explode(F.array(*[F.col(c) for c in labels])).alias("raw"))
-    distinct = values.where(F.col("raw").isNotNull()).distinct()
-    return distinct.select("raw", normalize_label("raw").alias("norm"))
-
-
-def normalize_labels(df: DataFrame, labels=LABEL_COLUMNS,
-                     max_dictionary_rows: int = DICTIONARY_BROADCAST_ROWS) -> DataFrame:
-    """Normalise label columns of a row-level table.
-
-    The vocabulary of labels is small next to the rows, so each distinct label is normalised
-    once and looked up through a broadcast hash join (no shuffle of the rows). The dictionary is
-    broadcast only after counting it; a larger vocabulary falls back to the row expression.
-    """
-    dictionary = label_dictionary(df, labels).persist()
-    if dictionary.limit(max_dictionary_rows + 1).count() > max_dictionary_rows:
-        dictionary.unpersist()
-        return df.withColumns({c: normalize_label(c) for c in labels})
-    d = F.broadcast(dictionary)
-    out = df
-    for c in labels:
-        m = d.select(F.col("raw").alias(f"_raw_{c}"), F.col("norm").alias(f"_norm_{c}"))
-        out = (out.join(m, out[c] == m[f"_raw_{c}"], "left")
-               .withColumn(c, F.coalesce(F.col(f"_norm_{c}"), F.lit("None")))
-               .drop(f"_raw_{c}", f"_norm_{c}"))
-    return out
-
-
 def analytic_view(requests: DataFrame) -> DataFrame:
     """One row per stored row: labels normalised, resolution days and calendar columns added."""
     created = F.col("created_date")
-    labelled = normalize_labels(requests)
-    return labelled.select(
+    return requests.select(
         "case_number", "created_date", "closed_date",
         resolution_days().alias("resolution_days"),
-        "neighborhood", "department", "division", "case_type", "category",
+        *[normalize_label(c).alias(c) for c in LABEL_COLUMNS],
         "latitude", "longitude",
         F.year(created).alias("year"),
         F.month(created).alias("month_num"),

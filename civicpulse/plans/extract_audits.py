@@ -6,27 +6,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse.operators import audits
-from civicpulse.operators.cleaning import rejected_lines
+from civicpulse.operators.cleaning import REQUEST_FIELDS, rejected_lines
+from civicpulse.plans.table_jobs import clean_batch
 from civicpulse.session import new_work_dir
 from civicpulse.sources import extracts
-from civicpulse.sources.tables import read_categories, read_lines
+from civicpulse.sources.builds import new_build, publish_build, read_built
+from civicpulse.sources.tables import read_aliases, read_categories, read_lines
 
 
 def parse_extract_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return extracts.parsed_extract_rows(read_lines(spark, sf_dir))
 
 
-def quarantine_rejected_lines(spark: SparkSession, sf_dir: str,
-                              quarantine_path: str | None = None) -> DataFrame:
-    """Year-to-date lines that the refresh cleaning drops, with the first reason, written as a
-    quarantine table (under the shared checkpoint folder unless `quarantine_path` is given)."""
+def store_clean_and_rejected(spark: SparkSession, sf_dir: str, root: str) -> None:
+    """Clean every year-to-date file by itself and store the result under `root`: the rows that
+    survive as `clean_lines`, the others with their first failed check as `rejected_lines`. A rerun
+    replaces both tables in one step."""
     lines = read_lines(spark, sf_dir).where(
         F.col("file_name").startswith(extracts.YEAR_TO_DATE.prefix))
     parsed = extracts.parse_lines(lines, layouts=(extracts.YEAR_TO_DATE,), keep_malformed=True)
-    rejected = rejected_lines(parsed)
-    path = quarantine_path or f"{new_work_dir(spark, 'quarantine')}/rejected_lines"
-    rejected.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    build = new_build(root)
+    rejected_lines(parsed).write.parquet(f"{build}/rejected_lines")
+    categories, aliases = read_categories(spark, sf_dir), read_aliases(spark, sf_dir)
+    # One row per landed file, so the list is short.
+    names = [r.file_name for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
+    for name in names:
+        (clean_batch(lines, name, categories, aliases)
+         .select(F.lit(name).alias("file_name"), "line_no", *REQUEST_FIELDS)
+         .write.mode("append").parquet(f"{build}/clean_lines"))
+    publish_build(spark, root, build)
+
+
+def quarantine_rejected_lines(spark: SparkSession, sf_dir: str,
+                              root: str | None = None) -> DataFrame:
+    """Year-to-date lines that the refresh cleaning drops, with the first reason. They and the clean
+    rows are stored under `root`, by default a new folder beside the checkpoints."""
+    root = root or new_work_dir(spark, "quarantine")
+    store_clean_and_rejected(spark, sf_dir, root)
+    return read_built(spark, root, "rejected_lines")
+
+
+def clean_year_to_date_lines(spark: SparkSession, sf_dir: str,
+                             root: str | None = None) -> DataFrame:
+    """The typed rows of all year-to-date files that pass the refresh cleaning, stored beside the
+    rejected lines; every data line is in one of the two tables."""
+    root = root or new_work_dir(spark, "quarantine")
+    store_clean_and_rejected(spark, sf_dir, root)
+    return read_built(spark, root, "clean_lines").select(
+        "file_name", "line_no", "case_number", "created_date", "closed_date", "resolution_days",
+        "neighborhood", "department", "division", "case_type", "category", "latitude", "longitude")
 
 
 def duplicate_case_rows(spark: SparkSession, sf_dir: str) -> DataFrame:

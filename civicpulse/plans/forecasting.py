@@ -162,7 +162,8 @@ def citywide_volume_study(spark, sf_dir, city_floor: int = DEFAULTS.city_floor,
 
 
 def _busiest_neighborhoods(f: DataFrame, k: int) -> DataFrame:
-    return (top_values(f, k, dims=("neighborhood",)).select(F.col("value").alias("series")))
+    known = f.where(F.col("neighborhood") != "None")
+    return top_values(known, k, dims=("neighborhood",)).select(F.col("value").alias("series"))
 
 
 def neighborhood_volume_leaderboard(spark, sf_dir, k: int = 3,
@@ -191,11 +192,11 @@ def _severity_citywide(spark, sf_dir, floor: int) -> DataFrame:
 
 def citywide_severity_backtest(spark, sf_dir, floor: int = DEFAULTS.city_floor,
                                holdout: int = DEFAULTS.holdout_rows, horizon: int = 12):
-    """Citywide severity with the last `holdout` rows held out: fit on the rest, predict the
-    held-out rows and `horizon` further months, MAPE over fitted and held-out rows."""
+    """Citywide severity with the last `holdout` rows held out: fit on the rest, predict `horizon`
+    months after them, the held-out ones first, MAPE over fitted and held-out rows."""
     s = series.holdout_split(_severity_citywide(spark, sf_dir, floor), holdout)
     s = s.withColumn("in_train", ~F.col("is_test"))
-    points = model.fit_predict(s, SERIES_KEYS, horizon, SEVERITY.interval_width,
+    points = model.fit_predict(s, SERIES_KEYS, max(0, horizon - holdout), SEVERITY.interval_width,
                                SEVERITY.min_rows, False)
     m = scoring.recent_mape(points)
     return points.join(m, list(SERIES_KEYS), "left").select(

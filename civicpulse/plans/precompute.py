@@ -2,8 +2,9 @@
 
 The raw table is read once into the weighted facts (one hash aggregate with map-side combine
 and label normalisation of the compact result), which are checkpointed to the shared folder.
-Every mart is then a small aggregate over the checkpointed facts, written as Parquet under
-``{output}/{mart}``. The reports read these marts instead of the raw table.
+Every mart is then a small aggregate over the checkpointed facts, written as Parquet to a new folder
+of the build. A build becomes current in one step, when all its marts are there, so readers see the
+marts of one build and never a mixture.
 """
 
 from __future__ import annotations
@@ -11,11 +12,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse.operators import marts, reports, series, view
 from civicpulse.session import checkpoint, new_work_dir
+from civicpulse.sources.builds import new_build, publish_build, read_built
 from civicpulse.sources.tables import read_requests
 
 MARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -46,7 +48,8 @@ MARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 
 def build_marts(requests: DataFrame, output: str, parallel_jobs: int = 4) -> DataFrame:
-    """Writes every mart under `output`; returns (mart, path, rows) for each.
+    """Writes every mart to a new build under `output` and makes it the current one; returns
+    (mart, path, rows) for each.
 
     The marts are independent small jobs over the same checkpointed facts, so up to
     `parallel_jobs` of them are submitted at once; Spark runs concurrent jobs of one session
@@ -54,15 +57,18 @@ def build_marts(requests: DataFrame, output: str, parallel_jobs: int = 4) -> Dat
     """
     spark = requests.sparkSession
     facts = checkpoint(view.request_facts(requests))
+    build = new_build(output)
 
     def write(item: tuple[str, Callable[[DataFrame], DataFrame]]) -> tuple[str, str, int]:
-        name, build = item
-        path = f"{output}/{name}"
-        build(facts).write.mode("errorifexists").parquet(path)
-        return name, path, spark.read.parquet(path).count()
+        name, aggregate = item
+        path = f"{build}/{name}"
+        counted = Observation()
+        aggregate(facts).observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+        return name, path, counted.get["rows"]
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
         written = list(pool.map(write, MARTS.items()))
+    publish_build(spark, output, build)
     return spark.createDataFrame(written, "mart string, path string, rows bigint")
 
 
@@ -72,8 +78,8 @@ def build_all_marts(spark: SparkSession, sf_dir: str, output: str | None = None)
 
 
 def read_mart(spark: SparkSession, output: str, name: str) -> DataFrame:
-    """A stored mart written by `build_marts`."""
-    return spark.read.parquet(f"{output}/{name}")
+    """A stored mart of the latest build by `build_marts`."""
+    return read_built(spark, output, name)
 
 
 def slice_mart(mart: DataFrame, **equals) -> DataFrame:

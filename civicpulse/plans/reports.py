@@ -28,7 +28,7 @@ def cached_for_table(spark: SparkSession, sf_dir: str, name: str, build) -> Data
     """`build()` persisted (memory, spilling to disk) once per session, table version and
     name; entries of the least recently used table versions beyond a few are released. A lost
     block is recomputed from the table."""
-    version = (id(spark), table_signature(spark, sf_dir, "service_requests"))
+    version = (spark.sparkContext.applicationId, table_signature(spark, sf_dir, "service_requests"))
     key = (*version, name)
     hit = _CACHE.pop(key, None)
     if hit is None:
@@ -198,7 +198,13 @@ def recent_counts(spark, sf_dir, as_of: str | dt.date = "2026-01-12"):
     """Requests created on the day before `as_of` and in as_of's calendar month."""
     day = to_date(as_of)
     created = F.to_date("created_date")
-    r = read_requests(spark, sf_dir)
+    month = day.replace(day=1)
+    first = min(month, day - dt.timedelta(days=1))
+    end = (month + dt.timedelta(days=31)).replace(day=1)
+    # Plain bounds on the stored column reach the scan, which skips the rest of the history.
+    r = read_requests(spark, sf_dir).where(
+        (F.col("created_date") >= F.lit(first).cast("timestamp_ntz"))
+        & (F.col("created_date") < F.lit(end).cast("timestamp_ntz")))
     return r.agg(
         F.count_if(created == F.date_sub(F.lit(day), 1)).cast("bigint").alias("yesterday"),
         F.count_if(F.trunc(created, "month") == F.trunc(F.lit(day), "month"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job expects: adaptive execution re-plans joins and coalesces small shuffles, skew
 # join splits hot partitions, and Arrow moves batches to Python workers.
@@ -52,6 +52,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/civicpulse/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as Parquet under the shared folder and read it back.
+
+    The copy survives lost executors, cuts the lineage, and gives the planner its true size, so a
+    small side of a join is broadcast and a large one is not.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpoint(df):
     """Cut the lineage of `df` by writing it to the shared checkpoint folder."""
     shared_root(df.sparkSession)

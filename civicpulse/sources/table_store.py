@@ -8,7 +8,8 @@ is a root folder holding immutable month folders and numbered snapshot manifests
     root/_staged/<run>/<step>.json                             manifests of unfinished runs
 
 A commit writes new month folders, then a small JSON manifest naming the folders that make up
-the table. A manifest is written to a temporary file and renamed into place, so it appears
+the table. A change built on one version can only become the next one: if another writer was
+faster, an upsert or retention is redone on the new version, so no commit is lost. A manifest is written to a temporary file and renamed into place, so it appears
 whole or not at all, and the rename fails if the version exists, so two writers cannot take
 the same version. Readers open the latest
 complete manifest, so they see the old table or the new one, never a half-written one. An
@@ -33,6 +34,7 @@ from pyspark.sql.types import StructType
 from civicpulse.config import DEFAULTS
 from civicpulse.functions import retention_cutoff
 from civicpulse.operators.maintenance import latest_per_key
+from civicpulse.session import checkpoint
 
 MONTH_COL = "created_month"
 NO_MONTH = "none"
@@ -42,6 +44,10 @@ def _month_of(col: str = "created_date"):
     return F.coalesce(F.date_format(F.col(col), "yyyy-MM"), F.lit(NO_MONTH))
 
 
+class CommitConflict(Exception):
+    """Another writer committed to the table since this one read it."""
+
+
 @dataclass(frozen=True)
 class Snapshot:
     version: int
@@ -51,7 +57,7 @@ class Snapshot:
     step: str | None
 
 
-class _Fs:
+class FileSystem:
     """Hadoop file-system calls through the JVM, so paths may be on any cluster store."""
 
     def __init__(self, spark: SparkSession):
@@ -106,7 +112,7 @@ class MonthlyTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.date_column = date_column
-        self.fs = _Fs(spark)
+        self.fs = FileSystem(spark)
 
     # -- manifests ------------------------------------------------------------------------------
     def _manifest_path(self, version: int) -> str:
@@ -169,7 +175,8 @@ class MonthlyTable:
                 for name in self.fs.children(data_dir) if name.startswith(prefix)}
 
     def _commit(self, entries: dict[str, str], schema: StructType, run: str | None,
-                step: str | None, staged: bool) -> Snapshot:
+                step: str | None, staged: bool, on: int | None = None) -> Snapshot:
+        """Commits the entries; with `on`, only as the version that follows `on`."""
         text = self._encode(entries, schema, run, step)
         if staged:
             path = f"{self._staged_base(run or 'adhoc')}/{step or 'step'}.json"
@@ -178,6 +185,8 @@ class MonthlyTable:
         while True:
             vs = self.versions()
             v = (vs[-1] + 1) if vs else 1
+            if on is not None and v != on + 1:
+                raise CommitConflict(f"{self.root} moved on from version {on}")
             if self.fs.write_new(self._manifest_path(v), text):
                 return Snapshot(v, entries, schema, run, step)
 
@@ -191,22 +200,24 @@ class MonthlyTable:
         """Replaces the whole table with `df` in one commit."""
         return self._commit(self._write_months(df), df.schema, None, step, staged=False)
 
-    def create_empty(self, schema: StructType) -> Snapshot:
-        if self.exists():
-            return self.snapshot()
-        return self._commit({}, schema, None, "create", staged=False)
-
-    def publish(self, snap: Snapshot, run: str | None = None, step: str | None = None) -> Snapshot:
-        """Makes `snap`'s months the current table in one atomic commit."""
-        return self._commit(snap.entries, snap.schema, run, step, staged=False)
+    def publish(self, snap: Snapshot, on: int, run: str | None = None,
+                step: str | None = None) -> Snapshot:
+        """Makes `snap`'s months, built on version `on`, the current table in one atomic commit.
+        Raises CommitConflict if the table has a newer version."""
+        return self._commit(snap.entries, snap.schema, run, step, staged=False, on=on)
 
     def retention(self, base: Snapshot, as_of: dt.date, years: int = DEFAULTS.retention_years,
                   run: str | None = None, staged: bool = False) -> Snapshot:
         """Drops every month before the cutoff (the first of a month) from the manifest;
         rows without a created date stay."""
         cutoff = retention_cutoff(as_of, years).strftime("%Y-%m")
-        keep = {m: p for m, p in base.entries.items() if m == NO_MONTH or m >= cutoff}
-        return self._commit(keep, base.schema, run, "retention", staged)
+        while True:
+            keep = {m: p for m, p in base.entries.items() if m == NO_MONTH or m >= cutoff}
+            try:
+                return self._commit(keep, base.schema, run, "retention", staged,
+                                    on=None if staged else base.version)
+            except CommitConflict:
+                base = self.snapshot()
 
     def upsert(self, base: Snapshot, batch: DataFrame, key: str = "case_number",
                order: str | None = None, run: str | None = None, step: str = "upsert",
@@ -214,10 +225,22 @@ class MonthlyTable:
         """Merges `batch` by `key` into the table at `base`, rewriting only touched months.
 
         Touched months are the batch rows' months and the months of stored rows whose key is
-        in the batch (rows can move to another month). Null keys are rejected.
+        in the batch (rows can move to another month). Null keys are rejected. The batch is
+        computed once; if the table has moved on from `base`, it is merged into the new version.
         """
+        columns = [f.name for f in base.schema.fields]
+        winners = checkpoint(latest_per_key(batch, key, order).select(*columns))
+        while True:
+            entries = self._merged_months(base, winners, key)
+            try:
+                return self._commit(entries, base.schema, run, step, staged,
+                                    on=None if staged else base.version)
+            except CommitConflict:
+                base = self.snapshot()
+
+    def _merged_months(self, base: Snapshot, winners: DataFrame, key: str) -> dict[str, str]:
+        """Month folders of `base` with `winners` merged in; touched months are written anew."""
         current = self.read_snapshot(base)
-        winners = latest_per_key(batch, key, order).select(*current.columns)
         keys = winners.select(key)
         moved_from = (current.select(key, _month_of(self.date_column).alias("_m"))
                       .join(keys, key, "left_semi").select("_m"))
@@ -232,5 +255,4 @@ class MonthlyTable:
             rewritten = old.join(keys, key, "left_anti").unionByName(winners)
         else:
             rewritten = winners
-        written = self._write_months(rewritten)
-        return self._commit({**untouched, **written}, base.schema, run, step, staged)
+        return {**untouched, **self._write_months(rewritten)}

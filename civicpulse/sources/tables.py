@@ -69,7 +69,7 @@ def read_csv(spark: SparkSession, path: str, schema: str = REQUEST_SCHEMA,
     """A comma-separated export with a header, read with a declared schema (no inference);
     values that do not parse become null."""
     return (spark.read.option("header", header).option("mode", "PERMISSIVE")
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSS]")
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS][.SSS]")
             .schema(schema).csv(path))
 
 

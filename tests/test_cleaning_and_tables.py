@@ -137,8 +137,8 @@ def test_csv_export_round_trip_and_mart_slices(spark, data_root):
     from compare import rows_of_spark
     base = f"{shared_root(spark)}/civicpulse-test/{uuid.uuid4().hex}"
     req = read_requests(spark, f"{data_root}/sf0.001")
-    export_csv(req, f"{base}/csv")
-    assert rows_of_spark(read_csv(spark, f"{base}/csv")) == rows_of_spark(req)
+    exported = export_csv(req, f"{base}/csv")
+    assert rows_of_spark(read_csv(spark, exported)) == rows_of_spark(req)
     listing = build_marts(req, f"{base}/marts")
     assert listing.where("rows = 0").count() == 0
     risk = slice_mart(read_mart(spark, f"{base}/marts", "sla_risk"), dim="category",
