@@ -33,6 +33,12 @@ def _micros_of_day(name: str) -> Column:
     return whole + (F.expr(f"extract(SECOND FROM `{name}`)") * 1_000_000).cast("bigint")
 
 
+def micros_since_epoch(name: str) -> Column:
+    """Wall-clock microseconds since 1970 began, whatever the session time zone."""
+    days = F.datediff(F.to_date(name), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * MICROS_PER_DAY + _micros_of_day(name)
+
+
 def elapsed_micros(created: str = "created_date", closed: str = "closed_date") -> Column:
     """Exact wall-clock microseconds from `created` to `closed`.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from civicpulse.config import DEFAULTS
 from civicpulse.functions import normalize_label, resolution_days
 from civicpulse.functions.temporal import to_date
-from civicpulse.operators import audits, marts, reports, view
+from civicpulse.operators import audits, marts, recurrence, reports, view
 from civicpulse.sources.tables import read_categories, read_requests, table_signature
 
 
@@ -293,3 +293,8 @@ def new_entities(spark, sf_dir, year: int = DEFAULTS.entity_boundary_year):
 def retired_entities(spark, sf_dir, year: int = DEFAULTS.entity_boundary_year):
     """Labels that stop appearing after a boundary year."""
     return audits.retired_entities(read_requests(spark, sf_dir), year)
+
+
+def recurring_issue_hotspots(spark, sf_dir, metres: float = 100.0, days: int = 30):
+    """Where requests repeat a recent, nearby one of the same type, per neighborhood and type."""
+    return recurrence.recurring_issue_hotspots(read_requests(spark, sf_dir), metres, days)

@@ -2,7 +2,7 @@
 
 * ``upsert_stream``: every year-to-date file is one upsert into the request table, applied once
   all its lines have arrived, in landing order. Lines are staged per micro-batch; a file counts
-  as complete when its line numbers run from 1 to their maximum without a gap. Applied files are
+  as complete when it has as many lines as the manifest announces. Applied files are
   recorded next to the table, so a restart (Spark's checkpoint replays the last micro-batch)
   never applies a file twice, and re-applying one would change nothing anyway.
 * ``monthly_volume_stream``: running count of distinct requests per created month and
@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 import contextlib
+import functools
 import json
 import uuid
 
@@ -69,16 +70,26 @@ def _year_to_date(lines: DataFrame) -> DataFrame:
 
 
 class _FileUpserter:
-    """foreachBatch sink: stage lines, then upsert each newly completed file in order."""
+    """foreachBatch sink: stage lines, then upsert every file that became complete, in landing order.
+
+    A file that completes late, or gains lines after it was applied, is applied again together with
+    every file that landed after it; an upsert overwrites whole rows, so the table ends as if all files
+    had been applied in landing order.
+    """
 
     def __init__(self, table: MonthlyTable, categories: DataFrame, aliases: DataFrame,
-                 work: str):
+                 work: str, manifest: DataFrame | None):
         self.table, self.categories, self.aliases, self.work = table, categories, aliases, work
-        self.spark = table.spark
-
-    def _applied(self) -> set[str]:
-        names = self.table.fs.children(f"{self.work}/applied", files=True)
-        return {n[:-5] for n in names if n.endswith(".json")}
+        self.spark, self.manifest = table.spark, manifest
+
+    def _applied(self) -> dict[str, tuple[str, int]]:
+        """Landing time and number of lines of every applied file."""
+        base = f"{self.work}/applied"
+        records = sorted(n for n in self.table.fs.children(base, files=True) if n.endswith(".json"))
+        out: dict[str, tuple[str, int]] = {}
+        for name in records:
+            out |= {f: tuple(v) for f, v in json.loads(self.table.fs.read_text(f"{base}/{name}")).items()}
+        return out
 
     def _staged_batches(self) -> dict[str, str]:
         """Batch id -> folder of its first complete staging attempt."""
@@ -90,6 +101,28 @@ class _FileUpserter:
                 out[bid] = f"{base}/{name}"
         return out
 
+    def _staged_lines(self, file_names) -> DataFrame:
+        """All staged lines of the files; only their folders are read."""
+        staged = [self.spark.read.schema(f"{LINE_SCHEMA}, part_file string").parquet(f)
+                  for f in self._staged_batches().values()]
+        lines = functools.reduce(DataFrame.unionByName, staged)
+        return lines.where(F.col("part_file").isin(list(file_names))).drop("part_file")
+
+    def _complete(self, file_names) -> dict[str, tuple[str, int]]:
+        """Landing time and number of lines of those files whose lines are all there: as many as the
+        manifest announces or, for files it doesn't list, no gap up to the last line."""
+        seen = self._staged_lines(file_names).groupBy("file_name").agg(
+            F.max("landed_at").cast("string").alias("landed_at"), F.max("line_no").alias("last"),
+            F.count_distinct("line_no").alias("lines"))
+        if self.manifest is None:
+            seen = seen.withColumn("announced", F.lit(None).cast("long"))
+        else:
+            announced = self.manifest.groupBy("file_name").agg(F.max("line_count").alias("announced"))
+            seen = seen.join(announced, "file_name", "left")
+        # One row per file of this micro-batch.
+        rows = seen.where("lines >= coalesce(announced, last)").collect()
+        return {r["file_name"]: (r["landed_at"], r["lines"]) for r in rows}
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         bid = f"b{batch_id:012d}"
         if bid not in self._staged_batches():
@@ -98,35 +131,30 @@ class _FileUpserter:
             (batch.withColumn("part_file", F.col("file_name"))
              .write.partitionBy("part_file")
              .parquet(f"{self.work}/lines/{bid}-{uuid.uuid4().hex[:8]}"))
-        # Only files with lines in this micro-batch can have become complete; the listing is
-        # one row per landed file.
-        touched = sorted(r["file_name"] for r in batch.select("file_name").distinct().collect())
+        # Only files with lines in this micro-batch can have become complete.
+        touched = [r["file_name"] for r in batch.select("file_name").distinct().collect()]
         applied = self._applied()
-        folders = list(self._staged_batches().values())
-        candidates = []
-        for name in touched:
-            if name in applied:
-                continue
-            paths = [f"{f}/part_file={name}" for f in folders
-                     if self.table.fs.exists(f"{f}/part_file={name}")]
-            lines = self.spark.read.schema(LINE_SCHEMA).parquet(*paths)
-            stats = lines.agg(F.max("landed_at").alias("t"), F.max("line_no").alias("last"),
-                              F.count_distinct("line_no").alias("seen")).first()
-            if stats["seen"] == stats["last"]:
-                candidates.append((stats["t"], name, lines))
-        for _, name, lines in sorted(candidates, key=lambda c: (c[0], c[1])):
-            rows = clean_refresh(extracts.parse_lines(lines), self.categories, self.aliases)
-            snap = self.table.upsert(self.table.snapshot(), rows, order="line_no",
-                                     run="stream", step=name)
-            self.table.fs.write_new(f"{self.work}/applied/{name}.json",
-                                    json.dumps({"file": name, "version": snap.version}))
+        fresh = {f: v for f, v in (self._complete(touched) if touched else {}).items()
+                 if applied.get(f) != v}
+        if not fresh:
+            return
+        first = min((landed, f) for f, (landed, _) in fresh.items())
+        due = fresh | {f: v for f, v in applied.items() if f not in fresh and (v[0], f) > first}
+        for name in sorted(due, key=lambda f: (due[f][0], f)):
+            rows = clean_refresh(extracts.parse_lines(self._staged_lines([name])),
+                                 self.categories, self.aliases)
+            self.table.upsert(self.table.snapshot(), rows, order="line_no", run="stream", step=name)
+        # Recorded after the last of them: a batch that stops half way is done again as a whole.
+        self.table.fs.write_new(f"{self.work}/applied/{bid}.json", json.dumps(due))
 
 
 def upsert_stream(spark: SparkSession, lines_path: str, table: MonthlyTable,
                   categories: DataFrame, aliases: DataFrame, checkpoint: str,
-                  available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Starts the stream that keeps `table` current from landed year-to-date files."""
-    sink = _FileUpserter(table, categories, aliases, f"{table.root}/_stream")
+                  available_now: bool = True, max_files_per_trigger: int | None = None,
+                  manifest: DataFrame | None = None):
+    """Starts the stream that keeps `table` current from landed year-to-date files. `manifest`
+    (file_name, line_count) tells how many lines a file should have."""
+    sink = _FileUpserter(table, categories, aliases, f"{table.root}/_stream", manifest)
     source = read_line_stream(spark, lines_path, max_files_per_trigger)
     query = (_year_to_date(source).writeStream
              .foreachBatch(sink).option("checkpointLocation", checkpoint))
@@ -180,13 +208,13 @@ def stream_extract_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     from civicpulse.plans.table_jobs import stored_rows
     from civicpulse.session import new_work_dir
     from civicpulse.sources.tables import (read_aliases, read_categories, read_requests,
-                                           table_path)
+                                           read_table, table_path)
     work = new_work_dir(spark, "stream-upsert")
     table = MonthlyTable(spark, f"{work}/service_requests")
     table.create(stored_rows(read_requests(spark, sf_dir)))
     q = upsert_stream(spark, table_path(sf_dir, "request_lines"), table,
                       read_categories(spark, sf_dir), read_aliases(spark, sf_dir),
-                      f"{work}/checkpoint")
+                      f"{work}/checkpoint", manifest=read_table(spark, sf_dir, "file_manifest"))
     q.awaitTermination()
     return table.read().select(*REQUEST_FIELDS)
 
