@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicpulse.llm.storage import extended, slices
+from civicpulse.llm.storage import extended, slices, stored
 
 _WORDS = re.compile(r"\w+")
 STEM = 4
@@ -115,23 +115,31 @@ def _term_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, prior: float = 0.01,
-                 least_odds: float = 1.0, most_terms: int = 100_000,
+                 least_odds: float = 1.0, most_terms: int = 100_000, most_labelled: int = 200_000,
                  curve_texts: int = 20_000) -> ToxicityModel | None:
     """Learn from documents that `labels` (doc_id, toxic 0 or 1) cover; None without both kinds.
 
     `prior` is the weight of the Dirichlet prior as a share of the labelled texts. Terms below
     `least_odds` are left to the common score; of the rest, the `most_terms` with the strongest
-    support are kept, so the model has a bounded size. The logistic curve is fitted on
-    `curve_texts` labelled texts chosen by a hash of their id.
+    support are kept, so the model has a bounded size. Of more than `most_labelled` labels, a hash of
+    the id chooses about that many; they are few enough to broadcast, so no text is shuffled. The
+    logistic curve is fitted on about `curve_texts` of them.
     """
-    labels = (labels.where("doc_id is not null and toxic in (0, 1)")
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    labels = stored(labels.where("doc_id is not null and toxic in (0, 1)")
+                    .groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
+    n_labels = labels.count()
+
+    def about(n: int) -> DataFrame:
+        lot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+        return F.broadcast(labels.where(lot * n_labels < F.lit(n) * float(1 << 40)))
+
+    labelled = about(most_labelled)
     docs = docs.select("doc_id", "text")
-    n_toxic, n_all = (docs.join(labels, "doc_id").agg(F.sum("toxic"), F.count("*")).first())
+    n_toxic, n_all = docs.join(labelled, "doc_id").agg(F.sum("toxic"), F.count("*")).first()
     if not n_all or not 0 < (n_toxic or 0) < n_all:
         return None
     share, weight = n_toxic / n_all, max(1.0, prior * n_all)
-    counts = _term_counts(docs, labels)
+    counts = stored(_term_counts(docs, labelled), "terms")
     stems = counts.where("term like '%*'").select(
         F.expr(f"left(term, {STEM})").alias("stem"),
         F.expr(f"(toxic + {weight * share}) / (toxic + clean + {weight})").alias("centre"))
@@ -145,8 +153,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, prior: float = 0.01,
              .orderBy(F.desc(F.expr("odds * sqrt(toxic)")), "term").limit(most_terms))
     scores = {r.term: r.odds for r in terms.select("term", "odds").collect()}
 
-    sample = (docs.join(labels, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
-              .limit(curve_texts))
+    sample = docs.join(about(min(curve_texts, most_labelled)), "doc_id")
     found = [(r.n_words, [(h.at, h.odds) for h in r.hits], r.toxic)
              for r in _find_hits(sample, scores).select("n_words", "hits", "toxic").collect()]
     return _calibrate(scores, found)
