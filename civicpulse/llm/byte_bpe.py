@@ -17,6 +17,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from tokenizers import models
@@ -25,11 +26,12 @@ from civicpulse.llm.storage import extended, slices
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-# White space other than spaces and line feeds.
-_OTHER_SPACE = re.compile("[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+# A space next to other white space, or white space other than spaces and line feeds.
+_UNEVEN_SPACE = ("  |\\n | \\n|[\\t\\v\\f\\r\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}"
+                 "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]| $")
 
-# Distinct pieces that one worker remembers: about 200 MB.
-_REMEMBERED = 1_000_000
+# Distinct pieces that one worker remembers: about 100 MB.
+_REMEMBERED = 500_000
 
 
 def byte_characters() -> list[str]:
@@ -67,30 +69,51 @@ class WordEncoder:
     def __init__(self, model: models.BPE, pattern: str = SPLIT_PATTERN) -> None:
         self._tokenize = model.tokenize
         self._pieces_of = regex.compile(pattern).findall
-        self._chars = byte_characters()
-        self._after_space: dict[str, bytes] = {}
-        self._other: dict[str, bytes] = {}
+        self._names = dict(enumerate(byte_characters()))
+        self._known: dict[str, bytes] = {}
 
     def _piece(self, piece: str) -> bytes:
-        known, key = ((self._after_space, piece[1:]) if piece[0] == " " else (self._other, piece))
-        found = known.get(key)
+        found = self._known.get(piece)
         if found is None:
-            name = "".join([self._chars[b] for b in piece.encode()])
+            name = piece.encode().decode("latin-1").translate(self._names)
             found = _pack_ids([t.id for t in self._tokenize(name)])
-            if len(known) < _REMEMBERED:
-                known[key] = found
+            if len(self._known) < _REMEMBERED:
+                self._known[piece] = found
         return found
 
     def _pieces(self, text: str) -> bytes:
         return b"".join([self._piece(p) for p in self._pieces_of(text)])
 
-    def encode(self, text: str) -> bytes:
-        """The ids of one text."""
-        if "  " in text or "\n " in text or " \n" in text or _OTHER_SPACE.search(text):
-            return self._pieces(text)
-        first, *words = text.split(" ")
-        known = self._after_space.get
-        return self._pieces(first) + b"".join([known(w) or self._pieces(" " + w) for w in words])
+    def _word(self, word: str) -> bytes:
+        """The ids of a word and the space before it."""
+        spaced = " " + word
+        found = self._known.get(spaced)
+        if found is None:
+            if word.isalpha():  # letters alone are one piece
+                return self._piece(spaced)
+            found = self._pieces(spaced)
+            if len(self._known) < _REMEMBERED:
+                self._known[spaced] = found
+        return found
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and where each text's ids begin and end (one
+        more place than texts). A null text has no ids."""
+        texts = pc.fill_null(texts, "")
+        whole = pc.match_substring_regex(texts, _UNEVEN_SPACE)
+        words = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        starts = words.offsets.to_numpy()
+        spelled = words.values.dictionary_encode()
+        codes = spelled.indices.to_numpy().copy()
+        ids = [self._word(w) for w in spelled.dictionary.to_pylist()]
+        # No space stands before the first word of a text; uneven texts are cut by the pattern alone.
+        first = pc.if_else(whole, texts, words.values.take(words.offsets[:-1])).to_pylist()
+        codes[starts[:-1]] = len(ids) + np.arange(len(first))
+        ids += [self._pieces(f) for f in first]
+        joined = pa.array(ids, pa.large_binary()).take(pa.array(codes))
+        _, ends, data = joined.buffers()
+        places = np.frombuffer(ends, "<i8", len(codes) + 1)[starts] // 4
+        return np.frombuffer(data or b"", "<i4", places[-1]), places
 
 
 def _pack_ids(ids: list[int]) -> bytes:
@@ -134,12 +157,12 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", pattern: str = S
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, tokens = _rank_encoder(ranks, pattern), _token_bytes(ranks)
-        for batch in slices(batches):
-            ids = [encoder.encode(t or "") for t in batch.column(text).to_pylist()]
-            columns = [int_lists(ids)]
+        for batch in slices(batches, 4096):
+            ids, places = encoder.encode(batch.column(text))
+            columns = [pa.ListArray.from_arrays(places.astype("<i4"), ids)]
             if spans:
-                found = [character_spans([tokens[i] for i in np.frombuffer(x, dtype="<i4")])
-                         if x else (np.empty(0, "<i4"),) * 2 for x in ids]
+                found = [character_spans([tokens[i] for i in ids[a:b]])
+                         if a < b else (np.empty(0, "<i4"),) * 2 for a, b in zip(places, places[1:])]
                 columns += [int_lists([f[k].tobytes() for f in found]) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays([*map(batch.column, keep), *columns],
                                              [*keep, *made])

@@ -26,7 +26,10 @@ _WORD, _TOP_SHIFT = _U(16), _U(48)
 
 
 class _Model:
-    def __init__(self, vocabulary: int, lanes: int) -> None:
+    """With `find`, `id_at` tells which id holds each place of the order-0 table."""
+
+    def __init__(self, vocabulary: int, lanes: int, find: bool = False) -> None:
+        self._find, self._all_ids = find, np.arange(vocabulary, dtype=np.int32)
         self._counts = np.zeros(vocabulary, dtype=np.int64)
         self._fresh: list[np.ndarray] = []
         self._step = 0
@@ -45,6 +48,8 @@ class _Model:
         self.table = np.zeros(len(self._counts) + 1, dtype=np.int64)
         self.table[1:] = below * spread // total + np.arange(1, len(self._counts) + 1)
         self.table[-1] = _SCALE
+        if self._find:
+            self.id_at = np.repeat(self._all_ids, np.diff(self.table))
         odds = self._came_true / np.maximum(self._tried - self._came_true, 0.02)
         self._weights = np.minimum(odds * _SCALE, _TOP_WEIGHT).astype(np.int64)
 
@@ -132,7 +137,7 @@ def decode_ids(words: np.ndarray, sizes: np.ndarray, count: int, vocabulary: int
     for _ in range(4):
         code = code << _WORD | words[at]
         at += 1
-    model = _Model(vocabulary, lanes)
+    model = _Model(vocabulary, lanes, find=True)
     low, span = np.zeros(lanes, dtype=_U), np.full(lanes, (1 << 64) - 1, dtype=_U)
     out = np.empty((steps, lanes), dtype=np.int64)
     for step in range(steps):
@@ -147,7 +152,7 @@ def decode_ids(words: np.ndarray, sizes: np.ndarray, count: int, vocabulary: int
             start = table[guess]
             past = place >= table[guess + 1] + weight
             place = np.where(past, place - weight, np.minimum(place, start))
-        x = np.searchsorted(table, place, side="right") - 1
+        x = model.id_at[place].astype(np.int64)
         below = table[x]
         size = table[x + 1] - below + (a == x) * wa + (b == x) * wb
         below += (a < x) * wa + (b < x) * wb

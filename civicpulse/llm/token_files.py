@@ -84,10 +84,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                                 np.frombuffer(b"".join(parts), "<i4"), vocabulary)
             return pa.RecordBatch.from_arrays([pa.array([packed], pa.binary())], ["value"])
 
-        for batch in slices(batches):
-            for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text"))):
+        for batch in slices(batches, 4096):
+            ids, places = encoder.encode(batch.column("text"))
+            for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), places, places[1:]):
                 doc_ids.append(doc_id)
-                parts.append(encoder.encode(text or "") + end)
+                parts.append(ids[a:b].tobytes() + end)
                 size += len(parts[-1]) // 4
                 if size >= _BLOCK_IDS:
                     yield block()
