@@ -6,9 +6,11 @@ that no two are equal. For every sketch, the shingles with the smallest hashes a
 Texts that agree on a sketch are candidates, and an alignment of their shingles, limited to the band
 of offsets that a similar pair can have, decides.
 
-Copies that are equal word for word are folded into one text first. Within a bucket, texts are
-compared with its hub, the member that shares the most sketches with others, so a group of many
-copies costs one comparison per text and sketch, never one per pair.
+Copies that are equal word for word are folded into one text first. Texts are then compared with the
+hub of a bucket, the member that shares the most sketches with others, which joins most of a group of
+copies at one comparison per text. Buckets that still hold several classes are worked through until
+every two of their texts are in one class, or are known to differ: by a comparison, or because their
+shingles cannot overlap enough (Sandes et al., 2020).
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from civicpulse.llm.storage import join_hot, slices, stored
 
 SHINGLE_WORDS = 5
 SKETCHES, SKETCH_SHINGLES = 16, 3
+PARITY_LONGS = 16
+FIRST_PARTNERS = 16
 
 _WORDS = re.compile(r"\w+")
 _U = np.uint64
@@ -90,6 +94,14 @@ def order_min_hash(shingles: np.ndarray) -> np.ndarray:
     return _mixed(sketch ^ _SEEDS[:, 0]).view(np.int64)
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls into each of 1,024 bins. Bits that differ between two
+    texts are never more than the shingles that only one of them has."""
+    bins = PARITY_LONGS * 64
+    counts = np.bincount((shingles % _U(bins)).astype(np.int64), minlength=bins)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
     """Shingles matched in the same order, over all shingles of both texts; 0 below `threshold`."""
     need = math.ceil(threshold / (1 + threshold) * (len(a) + len(b)) - 1e-9)
@@ -112,37 +124,74 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
 
 
 def _sketched(docs: DataFrame) -> DataFrame:
-    """doc_id, a digest of the words, and the sketches of every text that has words."""
+    """doc_id, a digest of the words, the sketches, the number of shingles and their parity bits, of
+    every text that has words."""
+
+    def lists(rows: list[np.ndarray], width: int) -> pa.Array:
+        flat = np.concatenate(rows) if rows else np.empty(0, np.int64)
+        return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * width, flat)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            ids, digests, sketches = [], [], []
+            ids, digests, sketches, sizes, parities = [], [], [], [], []
             for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text"))):
                 words = words_of(text)
                 if words:
+                    shingles = labelled_shingles(words)
                     ids.append(doc_id)
                     digests.append(xxhash.xxh3_128_digest(" ".join(words)))
-                    sketches.append(order_min_hash(labelled_shingles(words)))
-            flat = np.concatenate(sketches) if sketches else np.empty(0, np.int64)
+                    sketches.append(order_min_hash(shingles))
+                    sizes.append(len(shingles))
+                    parities.append(parity_bits(shingles))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.ListArray.from_arrays(np.arange(len(ids) + 1, dtype=np.int32) * SKETCHES, flat)],
-                ["doc_id", "digest", "sketches"])
+                [pa.array(ids, pa.int64()), pa.array(digests, pa.binary()), lists(sketches, SKETCHES),
+                 pa.array(sizes, pa.int64()), lists(parities, PARITY_LONGS)],
+                ["doc_id", "digest", "sketches", "size", "parity"])
 
-    return docs.mapInArrow(run, "doc_id long, digest binary, sketches array<long>")
+    return docs.mapInArrow(run, "doc_id long, digest binary, sketches array<long>, size long, "
+                                "parity array<long>")
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (id, hub, degree of the hub) of texts that share a sketch with the hub of its bucket."""
+def _buckets(texts: DataFrame) -> DataFrame:
+    """(sketch, id, n) of every text that shares the sketch with others, `n` texts in all."""
     entries = texts.select("id", F.explode("sketches").alias("sketch"))
     shared = entries.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
-    entries = stored(join_hot(entries, shared, "sketch", "id"), "buckets")
+    return join_hot(entries, shared, "sketch", "id")
+
+
+def _best_hubs(entries: DataFrame) -> DataFrame:
+    """(id, hub): for every text the best-connected hub of its buckets."""
     degree = entries.groupBy("id").agg(F.sum("n").alias("degree"))
     ranked = entries.select("sketch", "id").join(degree, "id")
     hubs = (ranked.groupBy("sketch").agg(F.min(F.struct(-F.col("degree"), "id")).alias("hub"))
-            .select("sketch", F.col("hub.id").alias("hub"), (-F.col("hub.col1")).alias("degree")))
-    return (join_hot(entries.select("sketch", "id"), hubs, "sketch", "id").where("id != hub")
-            .groupBy("id", "hub").agg(F.max("degree").alias("degree")))
+            .select("sketch", "hub"))
+    return (join_hot(entries.select("sketch", "id"), hubs, "sketch", "id").where("id != hub.id")
+            .groupBy("id").agg(F.min("hub").alias("hub")).select("id", F.col("hub.id").alias("hub")))
+
+
+def _still_apart(entries: DataFrame, texts: DataFrame, roots: DataFrame, threshold: float,
+                 partners: int) -> DataFrame:
+    """Pairs (id, hub) that share a bucket but no class, and may be similar.
+
+    In each bucket, texts outside its largest class meet about `partners` of its texts, chosen by a
+    hash of the id; in a bucket of at most that many, they meet all.
+    """
+    placed = (entries.join(roots.withColumnRenamed("node", "id"), "id", "left")
+              .select("sketch", "id", "n", F.coalesce("root", "id").alias("root")))
+    mixed = (placed.groupBy("sketch", "root").agg(F.count("*").alias("members"))
+             .groupBy("sketch").agg(F.max(F.struct("members", "root")).alias("largest"),
+                                    F.count("*").alias("classes"))
+             .where("classes > 1").select("sketch", F.col("largest.root").alias("main")))
+    placed = stored(join_hot(placed, mixed, "sketch", "id")
+                    .join(texts.select("id", "size", "parity"), "id"), "mixed")
+    met = placed.where(f"n <= {partners} or (xxhash64(id) / {2.0 ** 64} + 0.5) * n < {partners}")
+    hubs = met.select("sketch", *(F.col(c).alias(f"hub_{c}") for c in ("id", "root", "size", "parity")))
+    differing = " + ".join(f"bit_count(parity[{i}] ^ hub_parity[{i}])" for i in range(PARITY_LONGS))
+    most = f"(size + hub_size) * {(1 - threshold) / (1 + threshold)} + 1e-6"
+    return (join_hot(placed.where("root != main"), hubs, "sketch", "id")
+            .where("root != hub_root and (hub_root = main or id > hub_id)")
+            .where(f"abs(size - hub_size) <= {most} and {differing} <= {most}")
+            .select("id", F.col("hub_id").alias("hub")).distinct())
 
 
 @functools.lru_cache(maxsize=64)
@@ -205,21 +254,25 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     sketched = stored(_sketched(docs), "sketches")
-    texts = sketched.groupBy("digest").agg(F.min(F.struct("doc_id", "sketches")).alias("t"))
-    texts = stored(texts.select("digest", F.col("t.doc_id").alias("id"), "t.sketches"), "texts")
-
-    pairs = stored(_candidates(texts), "pairs")
-    # Each text first meets its best-connected hub; the other pairs matter only if they would join
-    # components that are still apart.
-    best = pairs.groupBy("id").agg(F.min(F.struct(-F.col("degree"), "hub")).alias("h"))
-    links = stored(_verified(best.select("id", "h.hub"), docs, threshold), "verified")
+    texts = sketched.groupBy("digest").agg(
+        F.min(F.struct("doc_id", "sketches", "size", "parity")).alias("t"))
+    texts = stored(texts.select("digest", F.col("t.doc_id").alias("id"), "t.sketches", "t.size",
+                                "t.parity"), "texts")
+
+    entries = stored(_buckets(texts), "buckets")
+    largest = entries.agg(F.max("n")).first()[0] or 0
+    links = stored(_verified(_best_hubs(entries), docs, threshold), "verified")
     roots = connected(links.toDF("a", "b"))
-    root_of = {side: roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
-               for side in ("id", "hub")}
-    apart = (join_hot(pairs.join(root_of["id"], "id", "left"), root_of["hub"], "hub", "id", "left")
-             .where("coalesce(id_root, id) != coalesce(hub_root, hub)").select("id", "hub"))
-    more = _verified(stored(apart, "apart"), docs, threshold)
-    roots = connected(links.union(more).toDF("a", "b"))
+    # A few partners join most texts that the hub missed, so that few are left to meet all others.
+    done, partners = 1, FIRST_PARTNERS
+    while done < largest:
+        apart = stored(_still_apart(entries.where(f"n > {done}"), texts, roots, threshold, partners),
+                       "apart")
+        more = stored(_verified(apart, docs, threshold), "verified")
+        if not more.isEmpty():
+            links = links.union(more)
+            roots = connected(links.toDF("a", "b"))
+        done, partners = partners, partners * 16
 
     classes = (texts.select("digest", "id").join(roots.withColumnRenamed("node", "id"), "id", "left")
                .select("digest", F.coalesce("root", "id").alias("class_id")))
