@@ -3,7 +3,7 @@
 Every word has a log-odds of standing in a toxic text rather than a clean one. Its counts are
 smoothed by a Dirichlet prior centred on the words that share its stem, and those by a prior centred
 on the share of toxic texts, so rare inflections of an abusive word still count and chance finds
-shrink towards zero. A linear scan then finds every maximal segment whose scores add up to more than
+shrink towards zero. A stem speaks only for words that no labelled text holds. A linear scan then finds every maximal segment whose scores add up to more than
 chance explains (Ruzzo and Tompa, 1999); extreme-value statistics (Karlin and Altschul, 1990) turn
 segment scores into one number that does not depend on the length of the text, and a logistic curve
 turns that number into a probability.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,12 +25,13 @@ from pyspark.sql import functions as F
 from civicpulse.llm.storage import extended, slices, stored
 
 _WORDS = re.compile(r"\w+")
-STEM = 4
+STEM, STEM_WORDS = 4, 2
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`scores`: log-odds of words and, ending in `*`, stems; every other word scores `other`.
+    """`scores`: log-odds of words and, ending in `*`, stems. Words listed with 0, like all that are
+    not listed, score `other`.
     `rate` and `scale` are the extreme-value parameters, `slope` and `offset` the logistic curve."""
 
     scores: dict[str, float]
@@ -72,7 +74,7 @@ def _hits(text: str, scores: dict[str, float]) -> tuple[int, list[tuple[int, flo
         score = scores.get(word)
         if score is None:
             score = scores.get(word[:STEM] + "*")
-        if score is not None:
+        if score:
             hits.append((i, score))
     return len(words), hits
 
@@ -120,8 +122,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, prior: float = 0.01,
     """Learn from documents that `labels` (doc_id, toxic 0 or 1) cover; None without both kinds.
 
     `prior` is the weight of the Dirichlet prior as a share of the labelled texts. Terms below
-    `least_odds` are left to the common score; of the rest, the `most_terms` with the strongest
-    support are kept, so the model has a bounded size. Of more than `most_labelled` labels, a hash of
+    `least_odds`, and words that only clean texts hold, are left to the common score; of the rest, the `most_terms` with the strongest
+    support are kept, and stems only with two such words or more. Of more than `most_labelled` labels, a hash of
     the id chooses about that many; they are few enough to broadcast, so no text is shuffled. The
     logistic curve is fitted on about `curve_texts` of them.
     """
@@ -144,14 +146,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, prior: float = 0.01,
         F.expr(f"left(term, {STEM})").alias("stem"),
         F.expr(f"(toxic + {weight * share}) / (toxic + clean + {weight})").alias("centre"))
     base = math.log(share / (1 - share))
-    terms = (counts.withColumn("stem", F.expr(f"left(term, {STEM})"))
-             .where("toxic > 0").join(stems, "stem")
+    terms = (counts.withColumn("stem", F.expr(f"left(term, {STEM})")).join(stems, "stem")
              .withColumn("p", F.expr(f"if(term like '%*', centre, "
                                      f"(toxic + {weight} * centre) / (toxic + clean + {weight}))"))
-             .withColumn("odds", F.expr(f"ln(p / (1 - p)) - {base}"))
-             .where(F.col("odds") >= least_odds)
-             .orderBy(F.desc(F.expr("odds * sqrt(toxic)")), "term").limit(most_terms))
-    scores = {r.term: r.odds for r in terms.select("term", "odds").collect()}
+             .withColumn("odds", F.expr(f"ln(p / (1 - p)) - {base}")))
+    counted = F.expr(f"toxic > 0 and odds >= {least_odds}")
+    strongest = (terms.where(counted).orderBy(F.desc(F.expr("odds * sqrt(toxic)")), "term")
+                 .limit(most_terms).select("term", "odds").collect())
+    behind = Counter(r.term[:STEM] for r in strongest if not r.term.endswith("*"))
+    scores = {r.term: r.odds for r in strongest
+              if not r.term.endswith("*") or behind[r.term[:-1]] >= STEM_WORDS}
+    listed = docs.sparkSession.createDataFrame(
+        [(t[:-1],) for t in scores if t.endswith("*")], "stem string")
+    harmless = (terms.where(~counted).where("term not like '%*'")
+                .join(F.broadcast(listed), "stem", "left_semi").select("term"))
+    scores |= {r.term: 0.0 for r in harmless.collect()}
 
     sample = docs.join(about(min(curve_texts, most_labelled)), "doc_id")
     found = [(r.n_words, [(h.at, h.odds) for h in r.hits], r.toxic)
