@@ -1,8 +1,9 @@
 """Secret scans that also look inside encoded text.
 
 A text is scanned for assigned passwords and tokens, access keys and long hex strings. Then every
-part that decodes (percent escapes, backslash escapes, base64, and compressed bytes inside base64)
-becomes a new layer on a worklist, is scanned in turn, and its finds are mapped back to the code
+encoding (percent escapes, backslash escapes, base64, and compressed bytes inside base64) is undone.
+Escapes are undone within the whole text, so that a value stays beside its key, and base64 also
+across line breaks. What decodes becomes a new layer on a worklist, is scanned in turn, and its finds are mapped back to the code
 points of the text that carry them. Layers already seen are not opened again, so the work ends
 when nothing new decodes.
 """
@@ -16,7 +17,6 @@ import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
-from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,11 +31,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _LEAST_ASSIGNED, _LEAST_ACCESS = 6, 20
 
-_PERCENT = re.compile(r"(?:[!-$&-~]*%[0-9A-Fa-f]{2})+[!-$&-~]*")
-_PERCENT_BYTE = re.compile(r"%[0-9A-Fa-f]{2}|.")
-_ESCAPED = re.compile(r"(?:[!-\[\]-~]*\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}))+[!-\[\]-~]*")
+_PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_BASE64_LINES = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:[\x20\t]*\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)+={0,2}")
 _PRINTABLE = re.compile(r"[^\x00-\x08\x0b\x0c\x0e-\x1f\x7f-\x9f�]+")
 
 # A compressed layer is opened in pieces of this size, so that a small text cannot fill memory;
@@ -85,40 +84,67 @@ def _decompressed(data: bytes) -> Iterator[bytes]:
         return
 
 
+def _percent_decoded(m: re.Match[str]) -> Iterator[tuple[str, int]]:
+    """The characters of a run of percent escapes and where each begins."""
+    at = m.start()
+    for char in bytes.fromhex(m.group().replace("%", "")).decode("utf-8", "surrogateescape"):
+        yield "\ufffd" if "\ud800" <= char <= "\udfff" else char, at
+        at += 3 * len(char.encode("utf-8", "surrogateescape"))
+
+
+def _escape_decoded(m: re.Match[str]) -> Iterator[tuple[str, int]]:
+    yield chr(int(m[1] or m[2], 16)), m.start()
+
+
+def _base64_parts(text: str) -> Iterator[tuple[str, int, int]]:
+    """Parts that may be base64, and their spans: each by itself, and lines that follow one another
+    joined. Joined lines are equally long, but for the first and the last; as a short last line may
+    also be a word of the text, they are given with it and without."""
+    for m in _BASE64.finditer(text):
+        yield m.group(), *m.span()
+    for m in _BASE64_LINES.finditer(text):
+        lines = [(x.group(), m.start() + x.start(), m.start() + x.end())
+                 for x in re.finditer(r"\S+", m.group())]
+        sizes = [len(line.rstrip("=")) for line, _, _ in lines]
+        for first in range(len(lines) - 1):
+            if first and sizes[first] == sizes[first - 1]:
+                continue
+            stop = first + 2
+            while stop < len(lines) and sizes[stop] == sizes[first + 1]:
+                stop += 1
+            short_last = stop < len(lines) and sizes[stop] < sizes[stop - 1]
+            for end in range(stop, stop + 1 + short_last):
+                yield "".join(line for line, _, _ in lines[first:end]), lines[first][1], lines[end - 1][2]
+
+
 def _layers(text: str) -> Iterator[tuple[str, list[int] | None, int, int]]:
     """Decoded parts of `text`: the new text, where each of its characters begins in `text` (None
     if it cannot be told), and the part's span."""
-    if "%" in text:
-        for m in _PERCENT.finditer(text):
-            raw = unquote_to_bytes(m.group())
-            at = [m.start() + c.start() for c in _PERCENT_BYTE.finditer(m.group())]
-            starts = [a for a, byte in zip(at, raw) if byte & 0xC0 != 0x80]
-            decoded = raw.decode("utf-8", "replace")
-            yield decoded, starts if len(starts) == len(decoded) else None, *m.span()
-    if "\\" in text:
-        for m in _ESCAPED.finditer(text):
-            part, starts, out, last = m.group(), [], [], 0
-            for e in _ESCAPE.finditer(part):
-                out.append(part[last:e.start()])
-                starts += range(m.start() + last, m.start() + e.start())
-                out.append(chr(int(e[1] or e[2], 16)))
-                starts.append(m.start() + e.start())
-                last = e.end()
-            out.append(part[last:])
-            starts += range(m.start() + last, m.end())
-            yield "".join(out), starts, *m.span()
-    for m in _BASE64.finditer(text):
-        part = m.group().rstrip("=").replace("-", "+").replace("_", "/")
+    for pattern, decoded in ((_PERCENT, _percent_decoded), (_ESCAPE, _escape_decoded)):
+        out, starts, last = [], [], 0
+        for m in pattern.finditer(text):
+            out.append(text[last:m.start()])
+            starts += range(last, m.start())
+            for char, at in decoded(m):
+                out.append(char)
+                starts.append(at)
+            last = m.end()
+        if last:
+            out.append(text[last:])
+            starts += range(last, len(text))
+            yield "".join(out), starts, 0, len(text)
+    for part, start, end in _base64_parts(text):
+        part = part.rstrip("=").replace("-", "+").replace("_", "/")
         part = part[:len(part) - (len(part) % 4 == 1)]
         data = base64.b64decode(part + "=" * (-len(part) % 4))
         for piece in _decompressed(data):
-            yield piece.decode("utf-8", "replace"), None, *m.span()
+            yield piece.decode("utf-8", "replace"), None, start, end
         try:
-            decoded = data.decode("utf-8")
+            plain = data.decode("utf-8")
         except UnicodeDecodeError:
             continue
-        if _PRINTABLE.fullmatch(decoded):
-            yield decoded, None, *m.span()
+        if _PRINTABLE.fullmatch(plain):
+            yield plain, None, start, end
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
