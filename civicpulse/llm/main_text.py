@@ -58,7 +58,7 @@ def parse_blocks(html: str) -> list[Block]:
         if not name:
             continue
         if name in _RAW:
-            if not tag[1]:
+            if not tag[1] and not (name == "svg" and tag[3].endswith("/")):
                 stop = re.compile(f"</{re.escape(name)}\\s*>", re.IGNORECASE).search(html, at)
                 at = stop.end() if stop else end
         elif name in _INLINE:
