@@ -283,7 +283,15 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """`docs` with one document of each class, that with the smallest `doc_id`. Rows without a
-    `doc_id` stay."""
+    """`docs` with one document of each class, that with the smallest `doc_id`. Of rows that repeat a
+    `doc_id`, the one whose JSON form sorts first stays. Rows without a `doc_id` stay."""
     extra = (near_duplicates(docs, threshold).where("doc_id != class_id").select("doc_id"))
-    return docs.join(stored(extra, "copies"), "doc_id", "left_anti").select(*docs.columns)
+    left = docs.join(stored(extra, "copies"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n"))
+                      .where("n > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return left
+    row = F.struct(*docs.columns)
+    once = (left.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+            .agg(F.min_by(row, F.to_json(row)).alias("row")).select("row.*"))
+    return left.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(once)
