@@ -8,8 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpulse.llm import (byte_bpe, decontamination, main_text, near_duplicates, secrets,
-                            token_files, top_k, toxicity, warc)
+from civicpulse.llm import (byte_bpe, decontamination, fill_in_middle, language_id, main_text,
+                            near_duplicates, secrets, token_files, top_k, toxicity, warc)
 from civicpulse.llm.storage import read_table
 from civicpulse.session import new_work_dir
 
@@ -99,3 +99,20 @@ def stored_tokens(spark: SparkSession, base: str) -> DataFrame:
     return token_files.with_starts(token_files.read_token_files(spark, path).select(
         "file", "doc_id", "first", "n_tokens", F.crc32("ids").alias("ids_crc32"))).select(
         "doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def fill_in_middle_examples(spark: SparkSession, base: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle example and of the text restored from it."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    return fill_in_middle.fill_in_middle(docs).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored().cast("binary"), 256).alias("restored_sha256"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, by a model that never saw the held-out quarter's languages."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text", "lang")
+    model = language_id.fit_languages(docs.where(~toxicity.held_out()))
+    return language_id.identify_languages(docs.drop("lang"), model).select(
+        "doc_id", toxicity.held_out().alias("held_out"), "lang_pred", "score", "spans")
