@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from civicpulse.llm.block_labeller import Block, BlockLabeller, trained_labeller
 from civicpulse.llm.storage import extended, slices
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?][^>]*>""",
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|<[!?][^>]*>""",
                   re.DOTALL)
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _NAME = re.compile(r"[A-Za-z]+")
@@ -45,9 +45,12 @@ def parse_blocks(html: str) -> list[Block]:
         pieces.clear()
         linked = 0
 
-    at, end = 0, len(html)
+    # Tags that nothing closes are text. Without a limit, each of them would be read to the page's end.
+    closed = html.rfind(">") + 1
+    hidden = html.find("<!--", closed)
+    at, end = 0, len(html) if hidden < 0 else hidden
     while at < end:
-        tag = _TAG.search(html, at)
+        tag = _TAG.search(html, at, closed)
         text = html[at:tag.start() if tag else end]
         pieces.append(text)
         linked += len(text) if depth else 0
@@ -56,6 +59,8 @@ def parse_blocks(html: str) -> list[Block]:
         at = tag.end()
         name = (tag[2] or "").lower()
         if not name:
+            if html.startswith("<!--", tag.start()) and not html.endswith("-->", tag.start(), at):
+                at = end
             continue
         if name in _RAW:
             if not tag[1] and not (name == "svg" and tag[3].endswith("/")):

@@ -34,7 +34,9 @@ _LEAST_ASSIGNED, _LEAST_ACCESS = 6, 20
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-_BASE64_LINES = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:[\x20\t]*\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)+={0,2}")
+# Only tried where a run of letters begins, and never with a shorter run, so long runs are read once.
+_BASE64_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
+                           r"(?:[\x20\t]*+\r?\n[\x20\t]*+[A-Za-z0-9+/_-]++)++={0,2}")
 _PRINTABLE = re.compile(r"[^\x00-\x08\x0b\x0c\x0e-\x1f\x7f-\x9f�]+")
 
 # A compressed layer is opened in pieces of this size, so that a small text cannot fill memory;
@@ -59,26 +61,30 @@ def _order(span: Span) -> tuple[int, int, int]:
     return span[1], KINDS.index(span[0]), span[2]
 
 
-def _decompressed(data: bytes) -> Iterator[bytes]:
-    """The content of gzip, zlib, bzip2 or xz data, in overlapping pieces; nothing if it is none."""
+def _opener(data: bytes):
+    """A decompressor for data that begins like gzip, zlib, bzip2 or xz, else None."""
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        opener = zlib.decompressobj(47)
-    elif data[:3] == b"BZh":
-        opener = bz2.BZ2Decompressor()
-    elif data[:6] == b"\xfd7zXZ\0":
-        opener = lzma.LZMADecompressor()
-    else:
-        return
-    kept = b""
+        return zlib.decompressobj(47)
+    if data[:3] == b"BZh":
+        return bz2.BZ2Decompressor()
+    return lzma.LZMADecompressor() if data[:6] == b"\xfd7zXZ\0" else None
+
+
+def _decompressed(data: bytes) -> Iterator[bytes]:
+    """The content of compressed data, in overlapping pieces; nothing if it is none. Members that
+    follow one another are all opened."""
+    opener, kept = _opener(data), b""
     try:
-        while data or not getattr(opener, "needs_input", True):
+        while opener and (data or not getattr(opener, "needs_input", True)):
             piece = opener.decompress(data, _PIECE)
             data = opener.unconsumed_tail if hasattr(opener, "unconsumed_tail") else b""
-            if not piece:
-                break
-            yield kept + piece
-            kept = (kept + piece)[-_OVERLAP:]
+            if piece:
+                yield kept + piece
+                kept = (kept + piece)[-_OVERLAP:]
             if opener.eof:
+                data = opener.unused_data
+                opener = _opener(data)
+            elif not piece:
                 break
     except (zlib.error, OSError, EOFError, lzma.LZMAError):
         return

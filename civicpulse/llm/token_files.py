@@ -8,12 +8,14 @@ follows), the documents' ids and lengths, the lane sizes, and the words of the r
 from __future__ import annotations
 
 import functools
+import re
 import struct
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,7 +30,7 @@ _END = b"\n"
 # Ids after which a block is closed at the next document.
 _BLOCK_IDS = 1 << 20
 # Text that goes to one file; its ids take about a sixth of that.
-_FILE_BYTES = 64 << 20
+_FILE_BYTES = 16 << 20
 
 
 @functools.lru_cache(maxsize=2)
@@ -36,6 +38,29 @@ def _encoder(tokenizer: str) -> WordEncoder:
     return WordEncoder(Tokenizer.from_str(tokenizer).model)
 
 
+class TextEncoder:
+    """Ids of whole texts, as the tokenizer gives them without adding special tokens of its own.
+
+    The tokenizer reads texts that spell out one of its special tokens, which are then one id; all
+    others go through the faster word encoder."""
+
+    def __init__(self, tokenizer: str) -> None:
+        self._words = _encoder(tokenizer)
+        self._whole = Tokenizer.from_str(tokenizer)
+        self._special = "|".join(re.escape(t.content) for t in
+                                 self._whole.get_added_tokens_decoder().values()) or "a^"
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Little-endian 32-bit ids of each text; none for a null."""
+        special = pc.fill_null(pc.match_substring_regex(texts, self._special), False)
+        ids, places = self._words.encode(pc.if_else(special, "", texts))
+        found = [ids[a:b].tobytes() for a, b in zip(places, places[1:])]
+        for i in np.flatnonzero(special.to_numpy(zero_copy_only=False)):
+            whole = self._whole.encode(texts[i].as_py(), add_special_tokens=False).ids
+            found[i] = np.array(whole, "<i4").tobytes()
+        return found
+
+
 def pack_block(doc_ids: list[int], lengths: list[int], ids: np.ndarray, vocabulary: int) -> bytes:
     words, sizes = encode_ids(ids, vocabulary)
     body = b"".join([np.array(doc_ids, "<i8").tobytes(), np.array(lengths, "<u4").tobytes(),
@@ -66,7 +91,8 @@ def unpack_blocks(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
     """Encode `text` of every document, append `end_id`, and write the ids in `doc_id` order.
 
-    A null or empty text is `end_id` alone. Rows that repeat a `doc_id` are all written, ordered by
+    A special token's string within a text is that token's id, as the tokenizers library has it. A
+    null or empty text is `end_id` alone. Rows that repeat a `doc_id` are all written, ordered by
     text; rows without one are not documents and are left out. Columns other than these two are
     not read. Files follow one another in `doc_id` order, as their names do.
     """
@@ -76,7 +102,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     end = np.array([end_id], "<i4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer)
+        encoder = TextEncoder(tokenizer)
         doc_ids, parts, size = [], [], 0
 
         def block() -> pa.RecordBatch:
@@ -85,10 +111,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             return pa.RecordBatch.from_arrays([pa.array([packed], pa.binary())], ["value"])
 
         for batch in slices(batches, 4096):
-            ids, places = encoder.encode(batch.column("text"))
-            for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), places, places[1:]):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(),
+                                   encoder.encode(batch.column("text"))):
                 doc_ids.append(doc_id)
-                parts.append(ids[a:b].tobytes() + end)
+                parts.append(ids + end)
                 size += len(parts[-1]) // 4
                 if size >= _BLOCK_IDS:
                     yield block()
@@ -110,6 +136,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     `ids` (binary, little-endian 32-bit). Damaged blocks fail the job."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers that wrote files still hold the words they remembered.
+        _encoder.cache_clear()
         for batch in batches:
             for name, content in zip(batch.column("path"), batch.column("content")):
                 before = 0

@@ -48,23 +48,24 @@ def segments(hits: list[tuple[int, float]], other: float) -> list[tuple[int, int
     `hits` are the positions and scores of words that score above zero; all words between them
     score `other`, below zero.
     """
-    # Each entry: first, last, sum before the segment, sum at its end.
-    stack: list[tuple[int, int, float, float]] = []
+    # Each entry: first, last, sum before the segment, sum at its end, and the place of the nearest
+    # earlier entry whose sum before it is lower. A search jumps from place to place, so every entry is
+    # passed over once.
+    stack: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for at, score in hits:
-        before = total + (at - last - 1) * other
+        first, before = at, total + (at - last - 1) * other
         total, last = before + score, at
-        new = (at, at, before, total)
         while True:
             j = len(stack) - 1
-            while j >= 0 and stack[j][2] >= new[2]:
-                j -= 1
-            if j < 0 or stack[j][3] >= new[3]:
+            while j >= 0 and stack[j][2] >= before:
+                j = stack[j][4]
+            if j < 0 or stack[j][3] >= total:
                 break
-            new = (stack[j][0], at, stack[j][2], total)
+            first, before = stack[j][0], stack[j][2]
             del stack[j:]
-        stack.append(new)
-    return [(a, b, up - down) for a, b, down, up in stack]
+        stack.append((first, at, before, total, j))
+    return [(a, b, up - down) for a, b, down, up, _ in stack]
 
 
 def _hits(text: str, scores: dict[str, float]) -> tuple[int, list[tuple[int, float]]]:
@@ -210,15 +211,29 @@ def _karlin_rate(hit_scores: np.ndarray, n_words: int, other: float) -> float:
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Newton's method for a one-variable logistic curve with a weak prior on the slope."""
-    design, w = np.stack([x, np.ones_like(x)], axis=1), np.zeros(2)
-    penalty = np.diag([0.01, 0.01])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
-        step = np.linalg.solve((design.T * (p * (1 - p))) @ design + penalty,
-                               design.T @ (y - p) - penalty @ w)
-        w = w + np.clip(step, -2, 2)
-    return float(w[0]), float(w[1])
+    """Slope and offset of a one-variable logistic curve, with a weak prior on both.
+
+    The loss is convex, but a whole Newton step can overshoot where toxic and clean texts hardly
+    overlap, and then swing back and forth. So each step is halved until it lowers the loss.
+    """
+    design, w, penalty = np.stack([x, np.ones_like(x)], axis=1), np.zeros(2), 0.01
+
+    def loss(w: np.ndarray) -> float:
+        z = design @ w
+        return float((np.logaddexp(0, z) - y * z).sum() + penalty * (w @ w) / 2)
+
+    for _ in range(200):
+        p = 1 / (1 + np.exp(-np.clip(design @ w, -500, 500)))
+        slope = design.T @ (p - y) + penalty * w
+        step = np.linalg.solve((design.T * (p * (1 - p))) @ design + penalty * np.eye(2), slope)
+        gain = float(slope @ step)
+        if gain < 1e-8 * len(x):
+            return float(w[0]), float(w[1])
+        size, now = 1.0, loss(w)
+        while loss(w - size * step) > now - size * gain / 4:
+            size /= 2
+        w = w - size * step
+    raise ArithmeticError("the logistic curve of the toxicity scores did not converge")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
@@ -258,7 +273,8 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, reject_at: float = 0.3) -> DataFrame:
     """`docs` without the rows that score `reject_at` or more, learnt from `labels` outside the
-    held-out quarter."""
+    held-out quarter. All columns stay as they are."""
     model = fit_toxicity(docs, labels.where(~held_out()))
-    return (score_toxicity(docs, model).where(F.col("toxicity") < reject_at)
-            .select(*docs.columns))
+    own = {name: f"_own_{name}" for name in ("toxicity", "passages") if name in docs.columns}
+    return (score_toxicity(docs.withColumnsRenamed(own), model).where(F.col("toxicity") < reject_at)
+            .select(*(F.col(own.get(name, name)).alias(name) for name in docs.columns)))
