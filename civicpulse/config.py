@@ -6,7 +6,6 @@ operators hard-codes a date or a floor.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass, field
 
 
@@ -78,7 +77,3 @@ ALL = "ALL"
 
 # Label columns of the request table, in table order.
 LABEL_COLUMNS = ("neighborhood", "department", "division", "case_type", "category")
-
-
-def today() -> dt.date:
-    return dt.date.today()

@@ -43,12 +43,6 @@ def normalize_label(c: str | Column) -> Column:
     return title_runs(collapse_whitespace(F.coalesce(_col(c), F.lit("None"))))
 
 
-def is_known(c: str | Column) -> Column:
-    """True for a normalised label that names something (not 'None' and not empty)."""
-    x = _col(c)
-    return (x != F.lit("None")) & (x != F.lit(""))
-
-
 # DuckDB spelling of normalize_label, for SQL written against the same tables.
 def normalized_label_sql(column: str) -> str:
     return (

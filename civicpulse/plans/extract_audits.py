@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse.operators import audits
-from civicpulse.operators.cleaning import REQUEST_FIELDS, rejected_lines
-from civicpulse.plans.table_jobs import clean_batch
+from civicpulse.operators.cleaning import REQUEST_FIELDS, clean_refresh, rejected_lines
 from civicpulse.session import new_work_dir
 from civicpulse.sources import extracts
 from civicpulse.sources.builds import new_build, publish_build, read_built
@@ -27,13 +26,9 @@ def store_clean_and_rejected(spark: SparkSession, sf_dir: str, root: str) -> Non
     parsed = extracts.parse_lines(lines, layouts=(extracts.YEAR_TO_DATE,), keep_malformed=True)
     build = new_build(root)
     rejected_lines(parsed).write.parquet(f"{build}/rejected_lines")
-    categories, aliases = read_categories(spark, sf_dir), read_aliases(spark, sf_dir)
-    # One row per landed file, so the list is short.
-    names = [r.file_name for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
-    for name in names:
-        (clean_batch(lines, name, categories, aliases)
-         .select(F.lit(name).alias("file_name"), "line_no", *REQUEST_FIELDS)
-         .write.mode("append").parquet(f"{build}/clean_lines"))
+    clean = clean_refresh(parsed.where("not malformed"), read_categories(spark, sf_dir),
+                          read_aliases(spark, sf_dir))
+    clean.select("file_name", "line_no", *REQUEST_FIELDS).write.parquet(f"{build}/clean_lines")
     publish_build(spark, root, build)
 
 
@@ -53,8 +48,7 @@ def clean_year_to_date_lines(spark: SparkSession, sf_dir: str,
     root = root or new_work_dir(spark, "quarantine")
     store_clean_and_rejected(spark, sf_dir, root)
     return read_built(spark, root, "clean_lines").select(
-        "file_name", "line_no", "case_number", "created_date", "closed_date", "resolution_days",
-        "neighborhood", "department", "division", "case_type", "category", "latitude", "longitude")
+        "file_name", "line_no", *REQUEST_FIELDS)
 
 
 def duplicate_case_rows(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Structured Streaming over landed extract lines.
 
 * ``upsert_stream``: every year-to-date file is one upsert into the request table, applied once
-  all its lines have arrived, in landing order. Lines are staged per micro-batch; a file counts
-  as complete when it has as many lines as the manifest announces. Applied files are
-  recorded next to the table, so a restart (Spark's checkpoint replays the last micro-batch)
-  never applies a file twice, and re-applying one would change nothing anyway.
+  all its lines have arrived, in landing order. Lines are staged by file and micro-batch; a file
+  counts as complete when it has as many lines as the manifest announces. Applied files are
+  recorded next to the table; a restart (Spark's checkpoint replays the last micro-batch) replaces
+  what that micro-batch staged, and applying a file twice changes nothing.
 * ``monthly_volume_stream``: running count of distinct requests per created month and
   neighborhood. Deduplication state keeps every (month, neighborhood, case) seen, so late lines
   still count in their own month and no file is counted twice after a restart. No watermark is
@@ -14,8 +14,6 @@
 from __future__ import annotations
 
 import contextlib
-import functools
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +22,8 @@ from pyspark.sql import functions as F
 from civicpulse.functions import parse_timestamp, strip, year_month
 from civicpulse.operators.cleaning import REQUEST_FIELDS, apply_aliases, clean_refresh
 from civicpulse.sources import extracts
-from civicpulse.sources.table_store import MonthlyTable
+from civicpulse.sources.files import FileSystem
+from civicpulse.sources.monthly import create_monthly, merge_monthly, read_monthly
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -57,7 +56,7 @@ def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    fs = MonthlyTable(spark, path).fs
+    fs = FileSystem(spark)
     jpath = fs._path(path)
     if not jpath.getFileSystem(fs.conf).getFileStatus(jpath).isDirectory():
         reader = reader.option("pathGlobFilter", jpath.getName())
@@ -69,6 +68,12 @@ def _year_to_date(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("file_name").startswith(extracts.YEAR_TO_DATE.prefix))
 
 
+def _stage(rows: DataFrame, path: str, *by: str) -> None:
+    """Store `rows` in partitions; a replayed micro-batch replaces its own."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*by).parquet(path))
+
+
 class _FileUpserter:
     """foreachBatch sink: stage lines, then upsert every file that became complete, in landing order.
 
@@ -77,36 +82,25 @@ class _FileUpserter:
     had been applied in landing order.
     """
 
-    def __init__(self, table: MonthlyTable, categories: DataFrame, aliases: DataFrame,
-                 work: str, manifest: DataFrame | None):
-        self.table, self.categories, self.aliases, self.work = table, categories, aliases, work
-        self.spark, self.manifest = table.spark, manifest
+    def __init__(self, spark: SparkSession, table: str, categories: DataFrame, aliases: DataFrame,
+                 manifest: DataFrame | None):
+        self.spark, self.table, self.manifest = spark, table, manifest
+        self.categories, self.aliases = categories, aliases
+        self.lines, self.applied = f"{table}_stream/lines", f"{table}_stream/applied"
 
     def _applied(self) -> dict[str, tuple[str, int]]:
         """Landing time and number of lines of every applied file."""
-        base = f"{self.work}/applied"
-        records = sorted(n for n in self.table.fs.children(base, files=True) if n.endswith(".json"))
-        out: dict[str, tuple[str, int]] = {}
-        for name in records:
-            out |= {f: tuple(v) for f, v in json.loads(self.table.fs.read_text(f"{base}/{name}")).items()}
-        return out
-
-    def _staged_batches(self) -> dict[str, str]:
-        """Batch id -> folder of its first complete staging attempt."""
-        base = f"{self.work}/lines"
-        out: dict[str, str] = {}
-        for name in sorted(self.table.fs.children(base)):
-            bid = name.split("-", 1)[0]
-            if bid not in out and self.table.fs.exists(f"{base}/{name}/_SUCCESS"):
-                out[bid] = f"{base}/{name}"
-        return out
+        if not FileSystem(self.spark).exists(self.applied):
+            return {}
+        latest = (self.spark.read.schema("file_name string, landed_at string, lines long, batch long")
+                  .parquet(self.applied).groupBy("file_name")
+                  .agg(F.max_by(F.struct("landed_at", "lines"), "batch").alias("last")))
+        return {r.file_name: tuple(r.last) for r in latest.collect()}
 
     def _staged_lines(self, file_names) -> DataFrame:
-        """All staged lines of the files; only their folders are read."""
-        staged = [self.spark.read.schema(f"{LINE_SCHEMA}, part_file string").parquet(f)
-                  for f in self._staged_batches().values()]
-        lines = functools.reduce(DataFrame.unionByName, staged)
-        return lines.where(F.col("part_file").isin(list(file_names))).drop("part_file")
+        """All staged lines of the files; only their partitions are read."""
+        return (self.spark.read.schema(f"{LINE_SCHEMA}, part_file string, batch long").parquet(self.lines)
+                .where(F.col("part_file").isin(list(file_names))).drop("part_file", "batch"))
 
     def _complete(self, file_names) -> dict[str, tuple[str, int]]:
         """Landing time and number of lines of those files whose lines are all there: as many as the
@@ -124,13 +118,8 @@ class _FileUpserter:
         return {r["file_name"]: (r["landed_at"], r["lines"]) for r in rows}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        bid = f"b{batch_id:012d}"
-        if bid not in self._staged_batches():
-            # Lines are staged per landed file; a replayed micro-batch writes a new attempt
-            # folder and only one complete attempt per batch id is ever read.
-            (batch.withColumn("part_file", F.col("file_name"))
-             .write.partitionBy("part_file")
-             .parquet(f"{self.work}/lines/{bid}-{uuid.uuid4().hex[:8]}"))
+        _stage(batch.withColumns({"part_file": F.col("file_name"), "batch": F.lit(batch_id)}),
+               self.lines, "part_file", "batch")
         # Only files with lines in this micro-batch can have become complete.
         touched = [r["file_name"] for r in batch.select("file_name").distinct().collect()]
         applied = self._applied()
@@ -143,18 +132,20 @@ class _FileUpserter:
         for name in sorted(due, key=lambda f: (due[f][0], f)):
             rows = clean_refresh(extracts.parse_lines(self._staged_lines([name])),
                                  self.categories, self.aliases)
-            self.table.upsert(self.table.snapshot(), rows, order="line_no", run="stream", step=name)
+            merge_monthly(rows, self.table, order="line_no")
         # Recorded after the last of them: a batch that stops half way is done again as a whole.
-        self.table.fs.write_new(f"{self.work}/applied/{bid}.json", json.dumps(due))
+        done = [(f, landed, lines, batch_id) for f, (landed, lines) in due.items()]
+        _stage(self.spark.createDataFrame(
+            done, "file_name string, landed_at string, lines long, batch long"), self.applied, "batch")
 
 
-def upsert_stream(spark: SparkSession, lines_path: str, table: MonthlyTable,
+def upsert_stream(spark: SparkSession, lines_path: str, table: str,
                   categories: DataFrame, aliases: DataFrame, checkpoint: str,
                   available_now: bool = True, max_files_per_trigger: int | None = None,
                   manifest: DataFrame | None = None):
-    """Starts the stream that keeps `table` current from landed year-to-date files. `manifest`
-    (file_name, line_count) tells how many lines a file should have."""
-    sink = _FileUpserter(table, categories, aliases, f"{table.root}/_stream", manifest)
+    """Starts the stream that keeps the monthly table at `table` current from landed year-to-date
+    files. `manifest` (file_name, line_count) tells how many lines a file should have."""
+    sink = _FileUpserter(spark, table, categories, aliases, manifest)
     source = read_line_stream(spark, lines_path, max_files_per_trigger)
     query = (_year_to_date(source).writeStream
              .foreachBatch(sink).option("checkpointLocation", checkpoint))
@@ -193,7 +184,7 @@ def monthly_volume_stream(spark: SparkSession, lines_path: str, aliases: DataFra
 
 
 def latest_counts(spark: SparkSession, output: str) -> DataFrame:
-    fs = MonthlyTable(spark, output).fs
+    fs = FileSystem(spark)
     batches = sorted(n for n in fs.children(output)
                      if n.startswith("batch=") and fs.exists(f"{output}/{n}/_SUCCESS"))
     if not batches:
@@ -210,13 +201,13 @@ def stream_extract_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     from civicpulse.sources.tables import (read_aliases, read_categories, read_requests,
                                            read_table, table_path)
     work = new_work_dir(spark, "stream-upsert")
-    table = MonthlyTable(spark, f"{work}/service_requests")
-    table.create(stored_rows(read_requests(spark, sf_dir)))
+    table = f"{work}/service_requests"
+    create_monthly(stored_rows(read_requests(spark, sf_dir)), table)
     q = upsert_stream(spark, table_path(sf_dir, "request_lines"), table,
                       read_categories(spark, sf_dir), read_aliases(spark, sf_dir),
                       f"{work}/checkpoint", manifest=read_table(spark, sf_dir, "file_manifest"))
     q.awaitTermination()
-    return table.read().select(*REQUEST_FIELDS)
+    return read_monthly(spark, table).select(*REQUEST_FIELDS)
 
 
 def stream_monthly_volume(spark: SparkSession, sf_dir: str) -> DataFrame:

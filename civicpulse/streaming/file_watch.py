@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse.session import new_work_dir
-from civicpulse.sources.table_store import FileSystem
+from civicpulse.sources.files import FileSystem
 from civicpulse.sources.tables import read_table, table_path
 from civicpulse.streaming.extract_stream import read_line_stream
 

@@ -7,10 +7,9 @@ import uuid
 from pyspark.sql import functions as F
 
 from civicpulse.operators.cleaning import rejected_lines
-from civicpulse.plans.table_jobs import backfill_rows, clean_batch
+from civicpulse.plans.table_jobs import backfill_rows, clean_files
 from civicpulse.session import shared_root
-from civicpulse.sources import extracts
-from civicpulse.sources.table_store import MonthlyTable
+from civicpulse.sources import extracts, monthly
 from civicpulse.sources.tables import REQUEST_SCHEMA
 
 T = dt.datetime
@@ -67,7 +66,7 @@ def test_parse_skips_preamble_header_and_long_lines(spark):
 def test_refresh_profile(spark):
     cats, aliases, _ = lookups(spark)
     got = {r.case_number: r for r in
-           clean_batch(lines_frame(spark), "ytd_2024-000.txt", cats, aliases).collect()}
+           clean_files(lines_frame(spark), ["ytd_2024-000.txt"], cats, aliases).collect()}
     assert sorted(got) == ["A1", "A3", "A4"]
     a1, a3, a4 = got["A1"], got["A3"], got["A4"]
     assert (a1.neighborhood, a1.category, a1.resolution_days) == ("OLD TOWN", "Water", 2)
@@ -95,39 +94,68 @@ def test_quarantine_reasons(spark):
 
 
 def table(spark, rows):
-    df = spark.createDataFrame(rows, REQUEST_SCHEMA)
-    t = MonthlyTable(spark, f"{shared_root(spark)}/civicpulse-test/{uuid.uuid4().hex}")
-    return t, t.create(df), df
+    path = f"{shared_root(spark)}/civicpulse-test/{uuid.uuid4().hex}"
+    monthly.create_monthly(spark.createDataFrame(rows, REQUEST_SCHEMA), path)
+    return path
+
+
+def files_of(spark, path):
+    """Data files by month."""
+    return {f: f.split("created_month=")[1][:7] for f in monthly.read_months(spark, path).inputFiles()}
 
 
 def req(key, created, closed=None, hood="Ash"):
     return (key, created, closed, hood, "Works", "Roads", "Pothole", "Roads", 29.7, -95.4)
 
 
-def test_upsert_overwrites_nulls_moves_months_and_is_idempotent(spark):
-    t, base, _ = table(spark, [req("k1", T(2024, 1, 5), T(2024, 1, 6)),
-                               req("k2", T(2024, 3, 1), T(2024, 3, 2)),
-                               req("k2", T(2024, 3, 1), T(2024, 3, 2)),
-                               req("k9", T(2023, 6, 1))])
+def test_merge_overwrites_nulls_moves_months_and_is_idempotent(spark):
+    t = table(spark, [req("k1", T(2024, 1, 5), T(2024, 1, 6)), req("k2", T(2024, 3, 1), T(2024, 3, 2)),
+                      req("k2", T(2024, 3, 1), T(2024, 3, 2)), req("k9", T(2023, 6, 1))])
     batch = spark.createDataFrame([req("k1", T(2024, 2, 5), None), req(None, T(2024, 4, 1)),
                                    req("k3", T(2024, 3, 9))], REQUEST_SCHEMA)
-    snap = t.upsert(base, batch)
-    rows = sorted((r.case_number, r.created_date, r.closed_date) for r in t.read().collect())
+    before = files_of(spark, t)
+    assert monthly.merge_monthly(batch, t) == {"2024-01", "2024-02", "2024-03"}
+    rows = sorted((r.case_number, r.created_date, r.closed_date)
+                  for r in monthly.read_monthly(spark, t).collect())
     assert rows == [("k1", T(2024, 2, 5), None), ("k2", T(2024, 3, 1), T(2024, 3, 2)),
                     ("k2", T(2024, 3, 1), T(2024, 3, 2)), ("k3", T(2024, 3, 9), None),
                     ("k9", T(2023, 6, 1), None)]
-    assert "2024-01" not in snap.entries  # the month the row moved out of is gone
-    assert snap.entries["2023-06"] == base.entries["2023-06"]  # untouched month not rewritten
-    again = t.upsert(snap, batch)
-    assert sorted(map(tuple, t.read_snapshot(again).collect())) == \
-        sorted(map(tuple, t.read_snapshot(snap).collect()))
+    after = files_of(spark, t)
+    # Only the month without changes keeps its files.
+    assert {month for f, month in after.items() if f in before} == {"2023-06"}
+    assert monthly.merge_monthly(batch, t) == set() and files_of(spark, t) == after
+
+
+def test_merge_replaces_all_copies_and_keeps_the_rest_of_a_left_month(spark):
+    t = table(spark, [req("k1", T(2024, 1, 5)), req("k1", T(2024, 2, 5)), req("k1", T(2024, 2, 5)),
+                      req("k2", T(2024, 1, 7)), req("k4", None)])
+    batch = spark.createDataFrame([req("k1", T(2024, 2, 5)), req("k4", T(2024, 3, 1))], REQUEST_SCHEMA)
+    assert monthly.merge_monthly(batch, t) == {"2024-01", "2024-02", "2024-03", "none"}
+    assert sorted((r.case_number, r.created_date) for r in monthly.read_monthly(spark, t).collect()) == [
+        ("k1", T(2024, 2, 5)), ("k2", T(2024, 1, 7)), ("k4", T(2024, 3, 1))]
+
+
+def test_merge_completes_one_that_was_stopped_between_months(spark):
+    moved = spark.createDataFrame([req("k1", T(2024, 2, 5))], REQUEST_SCHEMA)
+    t = table(spark, [req("k1", T(2024, 1, 5)), req("k2", T(2024, 2, 7))])
+    # As if only February had been put in place: the row stands in both months.
+    monthly._write(moved.union(spark.createDataFrame([req("k2", T(2024, 2, 7))], REQUEST_SCHEMA)), t)
+    monthly.merge_monthly(moved, t)
+    assert sorted((r.case_number, r.created_date) for r in monthly.read_monthly(spark, t).collect()) == [
+        ("k1", T(2024, 2, 5)), ("k2", T(2024, 2, 7))]
+
+
+def test_replacing_leaves_no_row_of_the_old_table(spark):
+    t = table(spark, [req("k1", T(2024, 1, 5)), req("k2", T(2024, 2, 7))])
+    monthly.replace_monthly(spark.createDataFrame([req("k3", T(2024, 2, 1))], REQUEST_SCHEMA), t)
+    assert [r.case_number for r in monthly.read_monthly(spark, t).collect()] == ["k3"]
 
 
 def test_retention_keeps_null_dates(spark):
-    t, base, _ = table(spark, [req("old", T(2016, 12, 31, 23, 59, 59)),
-                               req("edge", T(2017, 1, 1)), req("none", None)])
-    t.retention(base, dt.date(2026, 1, 13), 9)
-    assert sorted(r.case_number for r in t.read().collect()) == ["edge", "none"]
+    t = table(spark, [req("old", T(2016, 12, 31, 23, 59, 59)), req("edge", T(2017, 1, 1)),
+                      req("none", None)])
+    monthly.expire_months(spark, t, dt.date(2026, 1, 13), 9)
+    assert sorted(r.case_number for r in monthly.read_monthly(spark, t).collect()) == ["edge", "none"]
 
 
 def test_csv_export_round_trip_and_mart_slices(spark, data_root):

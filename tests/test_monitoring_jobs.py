@@ -14,9 +14,9 @@ from civicpulse.operators.cleaning import REQUEST_FIELDS
 from civicpulse.operators.maintenance import upsert
 from civicpulse.operators.recurrence import recurring_issue_hotspots
 from civicpulse.plans.nightly import nightly_refresh_to_summary
-from civicpulse.plans.table_jobs import clean_batch, stored_rows
+from civicpulse.plans.table_jobs import clean_files, stored_rows
 from civicpulse.session import new_work_dir
-from civicpulse.sources.table_store import MonthlyTable
+from civicpulse.sources.monthly import create_monthly, read_monthly
 from civicpulse.sources.tables import (REQUEST_SCHEMA, read_aliases, read_categories, read_lines,
                                        read_requests)
 from civicpulse.streaming.extract_stream import upsert_stream
@@ -122,10 +122,10 @@ def test_late_parts_and_late_files_end_like_files_in_landing_order(spark, data_r
              .orderBy("t", "file_name").collect()]
     want = stored_rows(read_requests(spark, d))
     for name in files:
-        want = upsert(want, clean_batch(lines, name, cats, aliases), order="line_no")
+        want = upsert(want, clean_files(lines, [name], cats, aliases), order="line_no")
     work = f"{new_work_dir(spark, 'late-test')}/{uuid.uuid4().hex}"
-    table = MonthlyTable(spark, f"{work}/table")
-    table.create(stored_rows(read_requests(spark, d)))
+    table = f"{work}/table"
+    create_monthly(stored_rows(read_requests(spark, d)), table)
     manifest = lines.groupBy("file_name").agg(F.count("*").alias("line_count")) if announced else None
     first = F.col("file_name") == files[0]
     # The first lines of the oldest file, then the newer files, then the rest of the oldest.
@@ -133,7 +133,7 @@ def test_late_parts_and_late_files_end_like_files_in_landing_order(spark, data_r
         lines.where(part).coalesce(1).write.mode("append").parquet(f"{work}/landing")
         upsert_stream(spark, f"{work}/landing", table, cats, aliases, f"{work}/ck",
                       manifest=manifest).awaitTermination()
-    assert rows_of_spark(table.read().select(*REQUEST_FIELDS)) == rows_of_spark(
+    assert rows_of_spark(read_monthly(spark, table).select(*REQUEST_FIELDS)) == rows_of_spark(
         want.select(*REQUEST_FIELDS))
 
 

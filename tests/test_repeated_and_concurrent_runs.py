@@ -1,17 +1,19 @@
-"""Reruns, stopped runs and second writers lose no rows."""
+"""Reruns and stopped runs lose no rows."""
 
 import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from civicpulse.functions.numeric import parse_number
 from civicpulse.operators.model import fit_series
 from civicpulse.plans import extract_audits, precompute, table_jobs
 from civicpulse.session import new_work_dir
 from civicpulse.sources.builds import current_build
-from civicpulse.sources.table_store import MonthlyTable
+from civicpulse.sources.monthly import merge_monthly, read_monthly
 from civicpulse.sources.tables import read_requests
+from compare import rows_of_spark
 
 SCHEMA = "case_number string, created_date timestamp_ntz, category string"
 
@@ -20,31 +22,6 @@ def _rows(spark, *cases):
     return spark.createDataFrame([(c, dt.datetime(2025, m, 3), t) for c, m, t in cases], SCHEMA)
 
 
-@pytest.fixture
-def table(spark):
-    table = MonthlyTable(spark, new_work_dir(spark, "test-table"))
-    table.create(_rows(spark, ("1", 1, "a"), ("2", 2, "a")))
-    return table
-
-
-def _content(table):
-    return sorted((r.case_number, r.category) for r in table.read().collect())
-
-
-def test_two_writers_from_one_version_both_keep_their_rows(spark, table):
-    base = table.snapshot()
-    table.upsert(base, _rows(spark, ("1", 1, "first"), ("3", 1, "first")))
-    table.upsert(base, _rows(spark, ("4", 1, "second")))
-    assert _content(table) == [("1", "first"), ("2", "a"), ("3", "first"), ("4", "second")]
-
-
-def test_retention_keeps_rows_committed_since_its_base(spark, table):
-    base = table.snapshot()
-    table.upsert(base, _rows(spark, ("5", 6, "new")))
-    table.retention(base, dt.date(2026, 2, 1), years=1)
-    assert _content(table) == [("2", "a"), ("5", "new")]
-
-
 def test_stopped_export_is_written_again(spark):
     path = new_work_dir(spark, "test-export")
     # Made up: a folder as a stopped export leaves it, with part of the rows and no success marker.
@@ -57,18 +34,24 @@ def test_stopped_export_is_written_again(spark):
     assert table_jobs.export_csv(rows, path) == done
 
 
-def test_row_committed_between_two_equal_refreshes_survives(spark, data_root):
+def test_row_merged_between_two_equal_refreshes_survives(spark, data_root):
     root, sf = new_work_dir(spark, "test-refresh"), f"{data_root}/sf0.001"
     before = table_jobs.refresh_year_to_date(spark, sf, table_root=root).count()
-    table = MonthlyTable(spark, root)
-    new = table.read().where("created_date is not null").limit(1).selectExpr(
-        "'made-up-case' as case_number", *[f"`{c}`" for c in table.read().columns if c != "case_number"])
-    table.upsert(table.snapshot(), new.select(*table.read().columns))
+    table = read_monthly(spark, root)
+    new = table.where("created_date is not null").limit(1).withColumn("case_number", F.lit("made-up-case"))
+    merge_monthly(new, root)
     after = table_jobs.refresh_year_to_date(spark, sf, table_root=root)
     assert after.where("case_number = 'made-up-case'").count() == 1
     assert after.count() == before + 1
 
 
+@pytest.mark.parametrize("step", ["retention", "first_batch", "second_batch", "write"])
+def test_a_refresh_stopped_after_any_step_ends_like_one_that_ran_through(spark, data_root, step):
+    sf = f"{data_root}/sf0.001"
+    assert rows_of_spark(table_jobs.refresh_restart_after_stop(spark, sf, stop_after=step)) == \
+        rows_of_spark(table_jobs.refresh_year_to_date(spark, sf))
+
+
 def test_marts_can_be_built_again_and_a_reader_keeps_its_build(spark, data_root):
     out, requests = new_work_dir(spark, "test-marts"), read_requests(spark, f"{data_root}/sf0.001")
     precompute.build_marts(requests, out)
