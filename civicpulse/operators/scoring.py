@@ -170,3 +170,29 @@ def residuals(points: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame
                     "yhat_upper", (F.col("y") - F.col("yhat")).alias("residual"),
                     ((F.col("y") < F.col("yhat_lower")) | (F.col("y") > F.col("yhat_upper")))
                     .alias("outside"))
+
+
+SIMPLE_METHODS = ("last", "seasonal", "mean12")
+
+
+def held_out_rows(series: DataFrame, held_out: int, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """The last `held_out` rows of every series with three simple predictions made from the rows before
+    them: the last value, the value 12 rows earlier, and the mean of the last 12."""
+    whole = Window.partitionBy(*keys)
+    back = F.row_number().over(whole.orderBy(F.desc("ds")))
+    place = F.col("_back") - held_out
+    return (series.withColumns({"_back": back, "seasonal": F.lag("y", 12).over(whole.orderBy("ds"))})
+            .withColumns({"last": F.max(F.when(place == 1, F.col("y"))).over(whole),
+                          "mean12": F.avg(F.when(place.between(1, 12), F.col("y"))).over(whole)})
+            .where(place <= 0).select(*keys, "ds", "y", *SIMPLE_METHODS))
+
+
+def compare_methods(rows: DataFrame, methods: Sequence[str], keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """MAPE of each method (a column of predictions) over rows with y above 0, and the best method; of
+    equal ones the first."""
+    y = F.when(F.col("y") > 0, F.col("y"))
+    scores = rows.groupBy(*keys).agg(*[
+        F.avg(F.abs(F.col("y") - F.col(m)) / y * 100.0).alias(f"mape_{m}") for m in methods])
+    least = F.least(*(f"mape_{m}" for m in methods))
+    best = F.coalesce(*(F.when(F.col(f"mape_{m}") == least, F.lit(m)) for m in methods))
+    return scores.withColumn("best", best)

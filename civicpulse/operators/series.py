@@ -8,11 +8,14 @@ month) and the work spreads over as many tasks as there are series.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicpulse.config import ALL, CITYWIDE, DEFAULTS
-from civicpulse.functions import add_month_ends, month_ends_between, percent_change
+from civicpulse.functions import (add_month_ends, month_ends_between, normalize_label,
+                                  percent_change)
 from civicpulse.operators.view import quantile_days, rows
 from civicpulse.session import stored
 
@@ -63,24 +66,28 @@ def _eight_levels(df: DataFrame, agg: Column) -> DataFrame:
     return g.select(*keys, "ds", "y")
 
 
-def select_series(cube: DataFrame, neighborhood: str | None = None, item: str | None = None,
+def chosen_series(spark: SparkSession, neighborhoods: Sequence[str] = (), item: str | None = None,
                   dim: str | None = None) -> DataFrame:
-    """The rows of one series of a cube, chosen the way a user picks it: no neighborhood (or
-    'CITYWIDE') means citywide, no item (or 'ALL') means all items of the neighborhood; names
-    are compared after normalisation. An unknown name gives no rows."""
-    from civicpulse.functions import normalize_label
-    hood = None if neighborhood in (None, CITYWIDE) else neighborhood
-    it = None if item in (None, ALL) else item
-    if it is not None and dim not in ("department", "division", "category"):
+    """The keys of the series that a user picks: no neighborhood means citywide, no item (or 'ALL') means
+    all items together. Names are normalised, and a repeated choice counts once."""
+    one = item not in (None, ALL)
+    if one and dim not in ("department", "division", "category"):
         raise ValueError("an item needs dim 'department', 'division' or 'category'")
-    level = ("citywide" if hood is None and it is None else "neighborhood" if it is None
-             else dim if hood is None else f"neighborhood_{dim}")
-    cond = F.col("level") == level
-    if hood is not None:
-        cond = cond & (F.col("neighborhood") == normalize_label(F.lit(hood)))
-    if it is not None:
-        cond = cond & (F.col(dim) == normalize_label(F.lit(it)))
-    return cube.where(cond)
+    level = "_".join([*(["neighborhood"] if neighborhoods else []), *([dim] if one else [])]) or "citywide"
+    hoods = spark.createDataFrame([(h,) for h in neighborhoods or [CITYWIDE]], "hood string")
+    keys = {"neighborhood": normalize_label("hood") if neighborhoods else F.col("hood"),
+            **{d: F.lit(ALL) for d in _LABELS[1:]}}
+    if one:
+        keys[dim] = normalize_label(F.lit(item))
+    return hoods.select(F.lit(level).alias("level"), *(c.alias(k) for k, c in keys.items())).distinct()
+
+
+def select_series(cube: DataFrame, neighborhood: str | None = None, item: str | None = None,
+                  dim: str | None = None) -> DataFrame:
+    """The rows of one series of a cube, chosen as in `chosen_series`; 'CITYWIDE' means no neighborhood.
+    An unknown name gives no rows."""
+    hoods = () if neighborhood in (None, CITYWIDE) else (neighborhood,)
+    return cube.join(chosen_series(cube.sparkSession, hoods, item, dim), list(SERIES_KEYS), "left_semi")
 
 
 def drop_latest_months(facts: DataFrame, months: int) -> DataFrame:

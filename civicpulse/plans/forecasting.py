@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from civicpulse.config import CITYWIDE, DEFAULTS, SEVERITY, VOLUME, ForecastSettings
 from civicpulse.functions import round_half_even
 from civicpulse.functions.temporal import to_date
-from civicpulse.operators import model, scoring, series
+from civicpulse.operators import model, reconcile, scoring, series, shifts
 from civicpulse.operators.reports import top_values
 from civicpulse.operators.series import SERIES_KEYS
 from civicpulse.plans.reports import cached_for_table, facts
@@ -133,6 +133,56 @@ def forecast_severity_all_series(spark, sf_dir, as_of: str = "2026-01-20",
     return anchored.join(status.drop("fit_status"), list(SERIES_KEYS), "left")
 
 
+def forecast_chosen_series(spark, sf_dir, neighborhoods=(), dim: str = "department", item: str = "ALL",
+                           floor: int = DEFAULTS.city_floor, horizon: int = VOLUME.horizon):
+    """The forecast months of the neighborhoods and item a user picks, or why none are shown."""
+    keys = list(SERIES_KEYS)
+    chosen = series.chosen_series(spark, neighborhoods, item, dim)
+    points = checkpoint(forecast_volume_all_series(spark, sf_dir, floor, horizon).join(
+        F.broadcast(chosen), keys, "left_semi"))
+    status = ("mape", "reliability", "accepted", "reject_reason")
+    found = points.groupBy(*keys).agg(*(F.first(c, ignorenulls=True).alias(c) for c in status))
+    # A choice that has no series is rejected like one without a score.
+    states = chosen.join(found.withColumn("_known", F.lit(True)), keys, "left").select(
+        *keys, "mape", F.coalesce("reliability", F.lit("Unreliable")).alias("reliability"),
+        F.coalesce("accepted", F.lit(False)).alias("accepted"),
+        F.when(F.col("_known"), F.col("reject_reason")).otherwise("mape").alias("reject_reason"))
+    gate = scoring.selection_gate(states, points).select("level", "selection_reason")
+    shown = scoring.display_table(points, states, VOLUME.trend_window)
+    return (states.join(gate, "level")
+            .join(shown.join(gate.where("selection_reason is null"), "level", "left_semi").drop("month"),
+                  keys, "left")
+            .select("level", "neighborhood", (F.col(dim) if item != "ALL" else F.lit("ALL")).alias("item"), "mape",
+                    "reliability", "reject_reason", "selection_reason", "ds", "prediction", "trend", "change"))
+
+
+def reconciled_volume_forecast(spark, sf_dir, floor: int = DEFAULTS.city_floor, horizon: int = VOLUME.horizon):
+    """Volume forecasts of all eight levels that add up to the city's."""
+    gap = series.volume_gap_fill(volume_cube(spark, sf_dir), floor)
+    return reconcile.reconcile(forecast_points(gap, VOLUME, horizon), horizon)
+
+
+def forecast_model_comparison(spark, sf_dir, floor: int = DEFAULTS.city_floor,
+                              held_out: int = DEFAULTS.holdout_rows, min_rows: int = 24):
+    """The fitted model against three simple predictions on the held-out last months of every volume
+    series, and which was best."""
+    keys = list(SERIES_KEYS)
+    gap = series.volume_gap_fill(volume_cube(spark, sf_dir), floor)
+    long_enough = gap.withColumn("_rows", F.count("*").over(Window.partitionBy(*keys))).where(
+        F.col("_rows") >= min_rows).drop("_rows")
+    split = series.holdout_split(long_enough, held_out).withColumn("in_train", ~F.col("is_test"))
+    # Constant series are fitted too: their stand-in would repeat the held-out values.
+    fitted = model.fit_predict(split, SERIES_KEYS, 0, VOLUME.interval_width, 1, False)
+    predicted = fitted.where("not in_train").select(*keys, "ds", F.col("yhat").alias("model"))
+    rows = scoring.held_out_rows(long_enough, held_out).join(predicted, [*keys, "ds"], "left")
+    return scoring.compare_methods(rows, (*scoring.SIMPLE_METHODS, "model"))
+
+
+def resolution_time_shifts(spark, sf_dir):
+    """The lasting level shifts of every monthly severity series."""
+    return shifts.resolution_time_shifts(severity_cube(spark, sf_dir))
+
+
 # -- studies -------------------------------------------------------------------------------------
 
 def _as_series(resampled: DataFrame) -> DataFrame:

@@ -542,6 +542,59 @@ SELECT level, neighborhood, department, division, category, ds,
 FROM w
 """
 
+CLOSURE_TIME_WITH_OPEN_REQUESTS_SQL = f"""
+WITH {_VIEW},
+r AS (
+  SELECT *, coalesce(closed_date <= TIMESTAMP '2026-01-12 06:00:00', FALSE) AS done FROM v
+  WHERE created_date <= TIMESTAMP '2026-01-12 06:00:00'),
+w AS (
+  SELECT level, item, done, CASE WHEN done THEN greatest(days, 0) ELSE CAST(round_even(
+           epoch(TIMESTAMP '2026-01-12 06:00:00' - created_date) / 86400.0, 0) AS BIGINT) END AS t
+  FROM (SELECT 'citywide' AS level, 'ALL' AS item, * FROM r
+        UNION ALL SELECT 'department', dept, * FROM r
+        UNION ALL SELECT 'category', cat, * FROM r
+        UNION ALL SELECT 'neighborhood', nb, * FROM r)),
+c AS (SELECT level, item, t, count(*) AS n, count(*) FILTER (done) AS c FROM w GROUP BY ALL),
+s AS (
+  SELECT a.level, a.item, a.t, a.n, a.c, a.c / sum(b.n) AS gone
+  FROM c a JOIN c b ON a.level = b.level AND a.item = b.item AND b.t >= a.t
+  GROUP BY a.level, a.item, a.t, a.n, a.c),
+p AS (
+  SELECT a.level, a.item, a.t, a.n, a.c, product(1 - b.gone) AS still
+  FROM s a JOIN s b ON a.level = b.level AND a.item = b.item AND b.t <= a.t
+  GROUP BY a.level, a.item, a.t, a.n, a.c)
+SELECT level, item, sum(n) AS requests, sum(n - c) AS still_open,
+       min(t) FILTER (still <= 0.5 + 1e-9) AS median_days,
+       100 * (1 - coalesce(min(still) FILTER (t <= 3), 1)) AS pct_closed_3,
+       100 * (1 - coalesce(min(still) FILTER (t <= 30), 1)) AS pct_closed_30
+FROM p GROUP BY level, item
+"""
+
+NEIGHBORHOOD_WAIT_FOR_SAME_MIX_SQL = f"""
+WITH {_VIEW},
+e AS (SELECT nb, days, avg(days) OVER (PARTITION BY ct) AS expected FROM v WHERE days IS NOT NULL)
+SELECT nb AS neighborhood, count(*) AS resolved, avg(days) AS mean_days, avg(expected) AS expected_days,
+       avg(days) - avg(expected) AS excess_days
+FROM e WHERE nb <> 'None' GROUP BY nb
+"""
+
+CATEGORY_CLUSTERS_SQL = f"""
+WITH {_VIEW},
+r AS (SELECT cat, CAST(floor(latitude * 128) AS INT) AS y, CAST(floor(longitude * 128) AS INT) AS x
+      FROM v WHERE isfinite(latitude) AND isfinite(longitude)),
+c AS (SELECT cat, y, x, count(*) AS n FROM r GROUP BY ALL),
+k AS (
+  SELECT cat, y, x, n,
+         (SELECT sum(o.n) FROM c o WHERE o.cat = c.cat AND abs(o.y - c.y) <= 1 AND abs(o.x - c.x) <= 1) AS near,
+         (SELECT sum(o.n) FROM c o WHERE abs(o.y - c.y) <= 1 AND abs(o.x - c.x) <= 1) AS all_near,
+         (SELECT sum(o.n) FROM c o WHERE o.cat = c.cat) / (SELECT count(*) FROM r) AS share
+  FROM c)
+SELECT cat AS category, y AS cell_y, x AS cell_x, n AS requests, near AS nearby, all_near * share AS expected,
+       (near - all_near * share) / sqrt(near) AS score,
+       (near - all_near * share) / sqrt(near) >= 3 - 1e-9 AS cluster
+FROM k
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "monthly_trend": MONTHLY_TREND_SQL,
     "seasonal_trend": SEASONAL_TREND_SQL,
@@ -582,6 +635,9 @@ ORACLE_SQL: dict[str, str] = {
     "neighborhood_scorecard": NEIGHBORHOOD_SCORECARD_SQL,
     "closure_rate": CLOSURE_RATE_SQL,
     "apply_retention": APPLY_RETENTION_SQL,
+    "closure_time_with_open_requests": CLOSURE_TIME_WITH_OPEN_REQUESTS_SQL,
+    "neighborhood_wait_for_same_mix": NEIGHBORHOOD_WAIT_FOR_SAME_MIX_SQL,
+    "category_clusters": CATEGORY_CLUSTERS_SQL,
     "refresh_checks": REFRESH_CHECKS_SQL,
     "volume_cube": VOLUME_CUBE_SQL,
     "severity_cube": SEVERITY_CUBE_SQL,

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from civicpulse.config import DEFAULTS
 from civicpulse.functions import normalize_label, resolution_days
 from civicpulse.functions.temporal import to_date
-from civicpulse.operators import audits, marts, recurrence, reports, view
+from civicpulse.operators import (audits, clusters, marts, periods, recurrence, reports, view,
+                                  waiting)
+from civicpulse.session import new_work_dir
+from civicpulse.sources.files import FileSystem
 from civicpulse.sources.tables import read_categories, read_requests, table_signature
 
 
@@ -298,3 +301,28 @@ def retired_entities(spark, sf_dir, year: int = DEFAULTS.entity_boundary_year):
 def recurring_issue_hotspots(spark, sf_dir, metres: float = 100.0, days: int = 30):
     """Where requests repeat a recent, nearby one of the same type, per neighborhood and type."""
     return recurrence.recurring_issue_hotspots(read_requests(spark, sf_dir), metres, days)
+
+
+def closure_time_with_open_requests(spark, sf_dir, as_of: str = "2026-01-12 06:00"):
+    """Days until requests are closed, those still open counted too."""
+    return waiting.closure_time(read_requests(spark, sf_dir), dt.datetime.fromisoformat(as_of))
+
+
+def neighborhood_wait_for_same_mix(spark, sf_dir):
+    """How much longer each neighborhood waits than its kinds of requests explain."""
+    return waiting.wait_for_same_mix(facts(spark, sf_dir))
+
+
+def category_clusters(spark, sf_dir):
+    """Map cells where a category is far more frequent than requests as a whole explain."""
+    return clusters.category_clusters(read_requests(spark, sf_dir))
+
+
+def period_resolution_report(spark, sf_dir, first: str = "2025-01", last: str = "2025-12",
+                             summaries: str | None = None):
+    """Resolution times of a range of months, answered from the monthly summaries stored at `summaries`;
+    they are built first if there are none."""
+    path = summaries or new_work_dir(spark, "summaries")
+    if not FileSystem(spark).exists(f"{path}/_SUCCESS"):
+        periods.monthly_summaries(read_requests(spark, sf_dir)).write.mode("overwrite").parquet(path)
+    return periods.period_report(spark.read.parquet(path), first, last)
