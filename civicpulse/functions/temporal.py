@@ -56,6 +56,11 @@ def resolution_days(created: str = "created_date", closed: str = "closed_date")
     return F.bround(elapsed_micros(created, closed) / F.lit(float(MICROS_PER_DAY))).cast("bigint")
 
 
+def add_days(timestamp: str, days: str) -> Column:
+    """The time `days` (parts of a day allowed, to the whole second) after `timestamp`."""
+    return F.expr(f"{timestamp} + make_dt_interval(0, 0, 0, cast(round({days} * 86400) as decimal(18, 6)))")
+
+
 def month_end(c: str | Column) -> Column:
     """Last day of the timestamp's month, as a date."""
     return F.last_day(F.to_date(_col(c)))

@@ -64,16 +64,45 @@ def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def _year_to_date(lines: DataFrame) -> DataFrame:
+def year_to_date(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("file_name").startswith(extracts.YEAR_TO_DATE.prefix))
 
 
-def _stage(rows: DataFrame, path: str, *by: str) -> None:
+def stage(rows: DataFrame, path: str, *by: str) -> None:
     """Store `rows` in partitions; a replayed micro-batch replaces its own."""
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
 
 
+class StagedLines:
+    """Lines of a stream, stored by file and micro-batch until their file is complete."""
+
+    def __init__(self, spark: SparkSession, path: str, manifest: DataFrame | None):
+        self.spark, self.path, self.manifest = spark, path, manifest
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        stage(batch.withColumns({"part_file": F.col("file_name"), "batch": F.lit(batch_id)}),
+               self.path, "part_file", "batch")
+
+    def read(self, files: list[str] | None = None) -> DataFrame:
+        """All staged lines, or those of `files`; then only their partitions are read."""
+        lines = self.spark.read.schema(f"{LINE_SCHEMA}, part_file string, batch long").parquet(self.path)
+        return (lines if files is None else lines.where(F.col("part_file").isin(files))).drop("part_file", "batch")
+
+    def landed(self, files: list[str] | None = None) -> DataFrame:
+        """Landing time and number of lines of each file, and whether it is complete: it has as many lines
+        as the manifest announces or, if it isn't listed, no gap up to its last line."""
+        seen = self.read(files).groupBy("file_name").agg(
+            F.max("landed_at").alias("landed_at"), F.max("line_no").alias("last"),
+            F.count_distinct("line_no").alias("lines"))
+        announced = F.lit(None).cast("long")
+        if self.manifest is not None:
+            listed = self.manifest.groupBy("file_name").agg(F.max("line_count").alias("announced"))
+            seen, announced = seen.join(listed, "file_name", "left"), F.col("announced")
+        return seen.select("file_name", "landed_at", "lines",
+                           (F.col("lines") >= F.coalesce(announced, F.col("last"))).alias("complete"))
+
+
 class _FileUpserter:
     """foreachBatch sink: stage lines, then upsert every file that became complete, in landing order.
 
@@ -84,9 +113,10 @@ class _FileUpserter:
 
     def __init__(self, spark: SparkSession, table: str, categories: DataFrame, aliases: DataFrame,
                  manifest: DataFrame | None):
-        self.spark, self.table, self.manifest = spark, table, manifest
+        self.spark, self.table = spark, table
         self.categories, self.aliases = categories, aliases
-        self.lines, self.applied = f"{table}_stream/lines", f"{table}_stream/applied"
+        self.lines = StagedLines(spark, f"{table}_stream/lines", manifest)
+        self.applied = f"{table}_stream/applied"
 
     def _applied(self) -> dict[str, tuple[str, int]]:
         """Landing time and number of lines of every applied file."""
@@ -97,45 +127,27 @@ class _FileUpserter:
                   .agg(F.max_by(F.struct("landed_at", "lines"), "batch").alias("last")))
         return {r.file_name: tuple(r.last) for r in latest.collect()}
 
-    def _staged_lines(self, file_names) -> DataFrame:
-        """All staged lines of the files; only their partitions are read."""
-        return (self.spark.read.schema(f"{LINE_SCHEMA}, part_file string, batch long").parquet(self.lines)
-                .where(F.col("part_file").isin(list(file_names))).drop("part_file", "batch"))
-
-    def _complete(self, file_names) -> dict[str, tuple[str, int]]:
-        """Landing time and number of lines of those files whose lines are all there: as many as the
-        manifest announces or, for files it doesn't list, no gap up to the last line."""
-        seen = self._staged_lines(file_names).groupBy("file_name").agg(
-            F.max("landed_at").cast("string").alias("landed_at"), F.max("line_no").alias("last"),
-            F.count_distinct("line_no").alias("lines"))
-        if self.manifest is None:
-            seen = seen.withColumn("announced", F.lit(None).cast("long"))
-        else:
-            announced = self.manifest.groupBy("file_name").agg(F.max("line_count").alias("announced"))
-            seen = seen.join(announced, "file_name", "left")
-        # One row per file of this micro-batch.
-        rows = seen.where("lines >= coalesce(announced, last)").collect()
-        return {r["file_name"]: (r["landed_at"], r["lines"]) for r in rows}
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        _stage(batch.withColumns({"part_file": F.col("file_name"), "batch": F.lit(batch_id)}),
-               self.lines, "part_file", "batch")
-        # Only files with lines in this micro-batch can have become complete.
+        self.lines.add(batch, batch_id)
+        # Only files with lines in this micro-batch can have become complete: a short list.
         touched = [r["file_name"] for r in batch.select("file_name").distinct().collect()]
+        if not touched:
+            return
+        complete = self.lines.landed(touched).where("complete").collect()
         applied = self._applied()
-        fresh = {f: v for f, v in (self._complete(touched) if touched else {}).items()
-                 if applied.get(f) != v}
+        fresh = {r.file_name: (str(r.landed_at), r.lines) for r in complete
+                 if applied.get(r.file_name) != (str(r.landed_at), r.lines)}
         if not fresh:
             return
         first = min((landed, f) for f, (landed, _) in fresh.items())
         due = fresh | {f: v for f, v in applied.items() if f not in fresh and (v[0], f) > first}
         for name in sorted(due, key=lambda f: (due[f][0], f)):
-            rows = clean_refresh(extracts.parse_lines(self._staged_lines([name])),
+            rows = clean_refresh(extracts.parse_lines(self.lines.read([name])),
                                  self.categories, self.aliases)
             merge_monthly(rows, self.table, order="line_no")
         # Recorded after the last of them: a batch that stops half way is done again as a whole.
         done = [(f, landed, lines, batch_id) for f, (landed, lines) in due.items()]
-        _stage(self.spark.createDataFrame(
+        stage(self.spark.createDataFrame(
             done, "file_name string, landed_at string, lines long, batch long"), self.applied, "batch")
 
 
@@ -147,7 +159,7 @@ def upsert_stream(spark: SparkSession, lines_path: str, table: str,
     files. `manifest` (file_name, line_count) tells how many lines a file should have."""
     sink = _FileUpserter(spark, table, categories, aliases, manifest)
     source = read_line_stream(spark, lines_path, max_files_per_trigger)
-    query = (_year_to_date(source).writeStream
+    query = (year_to_date(source).writeStream
              .foreachBatch(sink).option("checkpointLocation", checkpoint))
     query = query.trigger(availableNow=True) if available_now else query
     return query.start()
@@ -157,7 +169,7 @@ def monthly_volume_stream(spark: SparkSession, lines_path: str, aliases: DataFra
                           output: str, checkpoint: str, available_now: bool = True):
     """Starts the stream of distinct requests per (year_month, neighborhood); every trigger
     writes the complete current counts as a new folder under `output`."""
-    parsed = extracts.parse_lines(_year_to_date(read_line_stream(spark, lines_path)),
+    parsed = extracts.parse_lines(year_to_date(read_line_stream(spark, lines_path)),
                                   layouts=(extracts.YEAR_TO_DATE,))
     aliased = apply_aliases(parsed, aliases, "neighborhood")
     keyed = aliased.select(
