@@ -14,10 +14,11 @@ import argparse
 import inspect
 import sys
 
-from civicpulse.plans import extract_audits, forecasting, precompute, reports, table_jobs
-from civicpulse.streaming import extract_stream
+from civicpulse.plans import extract_audits, forecasting, nightly, precompute, reports, table_jobs
+from civicpulse.streaming import extract_stream, file_watch, overdue
 
-MODULES = (reports, forecasting, table_jobs, extract_audits, precompute, extract_stream)
+MODULES = (reports, forecasting, table_jobs, extract_audits, precompute, nightly, extract_stream,
+           file_watch, overdue)
 
 
 def available() -> dict:

@@ -10,7 +10,8 @@ from civicpulse.functions.temporal import (MONTH_NAMES, add_month_ends, month_en
                                            year_month)
 
 __all__ = [
-    "MONTH_NAMES", "add_month_ends", "collapse_whitespace", "inside_area", "month_end", "month_ends_between", "month_name", "month_start", "normalize_label",
-    "parse_number", "parse_timestamp", "percent_change", "resolution_days", "retention_cutoff",
-    "round_half_even", "strip", "title_runs", "year_month",
+    "MONTH_NAMES", "add_month_ends", "collapse_whitespace", "inside_area", "month_end",
+    "month_ends_between", "month_name", "month_start", "normalize_label", "parse_number",
+    "parse_timestamp", "percent_change", "resolution_days", "retention_cutoff", "round_half_even",
+    "strip", "title_runs", "year_month",
 ]
