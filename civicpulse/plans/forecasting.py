@@ -7,8 +7,6 @@ series in one ``mapInPandas`` pass. No loop over months, levels or series runs o
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
