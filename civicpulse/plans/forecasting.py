@@ -135,7 +135,8 @@ def forecast_chosen_series(spark, sf_dir, neighborhoods=(), dim: str = "departme
                            floor: int = DEFAULTS.city_floor, horizon: int = VOLUME.horizon):
     """The forecast months of the neighborhoods and item a user picks, or why none are shown."""
     keys = list(SERIES_KEYS)
-    chosen = series.chosen_series(spark, neighborhoods, item, dim)
+    # Stored, since joins on keys that the planner knows to be constant would become cross joins.
+    chosen = checkpoint(series.chosen_series(spark, neighborhoods, item, dim))
     points = checkpoint(forecast_volume_all_series(spark, sf_dir, floor, horizon).join(
         F.broadcast(chosen), keys, "left_semi"))
     status = ("mape", "reliability", "accepted", "reject_reason")
