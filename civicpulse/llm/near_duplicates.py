@@ -8,9 +8,11 @@ of offsets that a similar pair can have, decides.
 
 Copies that are equal word for word are folded into one text first. Texts are then compared with the
 hub of a bucket, the member that shares the most sketches with others, which joins most of a group of
-copies at one comparison per text. Buckets that still hold several classes are worked through until
-every two of their texts are in one class, or are known to differ: by a comparison, or because their
-shingles cannot overlap enough (Sandes et al., 2020).
+copies at one comparison per text. In small buckets that still hold several classes, all texts are
+compared. Large ones, such as those of texts that only share a passage, are split by rare shingles:
+similar texts always share one of their rarest ones (Bayardo et al., 2007), texts with nothing but a
+common passage between them don't. Pairs whose shingles cannot overlap enough by their number and
+parity (Sandes et al., 2020) need no comparison.
 """
 
 from __future__ import annotations
@@ -32,7 +34,10 @@ from civicpulse.llm.storage import join_hot, slices, stored
 SHINGLE_WORDS = 5
 SKETCHES, SKETCH_SHINGLES = 16, 3
 PARITY_LONGS = 16
-FIRST_PARTNERS = 16
+SMALL_BUCKET = 16
+SPLIT_PARTNERS = 256
+FREQUENCY_BINS = 1 << 18
+PAIRS_PER_TASK = 250_000
 
 _WORDS = re.compile(r"\w+")
 _U = np.uint64
@@ -152,9 +157,8 @@ def _sketched(docs: DataFrame) -> DataFrame:
                                 "parity array<long>")
 
 
-def _buckets(texts: DataFrame) -> DataFrame:
+def _shared(entries: DataFrame) -> DataFrame:
     """(sketch, id, n) of every text that shares the sketch with others, `n` texts in all."""
-    entries = texts.select("id", F.explode("sketches").alias("sketch"))
     shared = entries.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
     return join_hot(entries, shared, "sketch", "id")
 
@@ -169,6 +173,17 @@ def _best_hubs(entries: DataFrame) -> DataFrame:
             .groupBy("id").agg(F.min("hub").alias("hub")).select("id", F.col("hub.id").alias("hub")))
 
 
+def _with_main_class(entries: DataFrame, roots: DataFrame) -> DataFrame:
+    """(sketch, id, n, root, main) of buckets that hold several classes, `main` being the largest."""
+    placed = (entries.join(roots.withColumnRenamed("node", "id"), "id", "left")
+              .select("sketch", "id", "n", F.coalesce("root", "id").alias("root")))
+    mixed = (placed.groupBy("sketch", "root").agg(F.count("*").alias("members"))
+             .groupBy("sketch").agg(F.max(F.struct("members", "root")).alias("largest"),
+                                    F.count("*").alias("classes"))
+             .where("classes > 1").select("sketch", F.col("largest.root").alias("main")))
+    return join_hot(placed, mixed, "sketch", "id")
+
+
 def _still_apart(entries: DataFrame, texts: DataFrame, roots: DataFrame, threshold: float,
                  partners: int) -> DataFrame:
     """Pairs (id, hub) that share a bucket but no class, and may be similar.
@@ -176,25 +191,75 @@ def _still_apart(entries: DataFrame, texts: DataFrame, roots: DataFrame, thresho
     In each bucket, texts outside its largest class meet about `partners` of its texts, chosen by a
     hash of the id; in a bucket of at most that many, they meet all.
     """
-    placed = (entries.join(roots.withColumnRenamed("node", "id"), "id", "left")
-              .select("sketch", "id", "n", F.coalesce("root", "id").alias("root")))
-    mixed = (placed.groupBy("sketch", "root").agg(F.count("*").alias("members"))
-             .groupBy("sketch").agg(F.max(F.struct("members", "root")).alias("largest"),
-                                    F.count("*").alias("classes"))
-             .where("classes > 1").select("sketch", F.col("largest.root").alias("main")))
-    placed = stored(join_hot(placed, mixed, "sketch", "id")
+    placed = stored(_with_main_class(entries, roots)
                     .join(texts.select("id", "size", "parity"), "id"), "mixed")
+    # Few rows can make many pairs, so tasks are counted by pairs and not by bytes.
+    pairs = placed.where("root != main").agg(F.sum(F.least("n", F.lit(partners)))).first()[0] or 0
     met = placed.where(f"n <= {partners} or (xxhash64(id) / {2.0 ** 64} + 0.5) * n < {partners}")
     hubs = met.select("sketch", *(F.col(c).alias(f"hub_{c}") for c in ("id", "root", "size", "parity")))
     differing = " + ".join(f"bit_count(parity[{i}] ^ hub_parity[{i}])" for i in range(PARITY_LONGS))
     most = f"(size + hub_size) * {(1 - threshold) / (1 + threshold)} + 1e-6"
-    return (join_hot(placed.where("root != main"), hubs, "sketch", "id")
+    return (join_hot(placed.where("root != main"), hubs, "sketch", "id",
+                     tasks=math.ceil(pairs / PAIRS_PER_TASK))
             .where("root != hub_root and (hub_root = main or id > hub_id)")
             .where(f"abs(size - hub_size) <= {most} and {differing} <= {most}")
             .select("id", F.col("hub_id").alias("hub")).distinct())
 
 
-@functools.lru_cache(maxsize=64)
+def _rare_first(texts: DataFrame) -> np.ndarray:
+    """The rank of each bin of shingles by how many shingles of `texts` fall into it, rare ones first.
+
+    There are `FREQUENCY_BINS` bins whatever the number of texts, so the ranks fit into every task.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(FREQUENCY_BINS, np.int64)
+        for batch in slices(batches):
+            for text in batch.column("text"):
+                np.add.at(counts, _bins(labelled_shingles(words_of(text.as_py()))), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bin", "n"])
+
+    totals = np.zeros(FREQUENCY_BINS, np.int64)
+    for row in (texts.select("text").mapInArrow(run, "bin long, n long")
+                .groupBy("bin").agg(F.sum("n").alias("n")).toLocalIterator()):
+        totals[row.bin] = row.n
+    ranks = np.empty(FREQUENCY_BINS, np.int32)
+    ranks[np.argsort(totals, kind="stable")] = np.arange(FREQUENCY_BINS)
+    return ranks
+
+
+def _bins(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % _U(FREQUENCY_BINS)).astype(np.int64)
+
+
+def rarest_shingles(shingles: np.ndarray, ranks: np.ndarray, threshold: float) -> np.ndarray:
+    """So many of the rarest shingles that every text of at least `threshold` similarity has one of
+    them among its own rarest."""
+    kept = len(shingles) - math.ceil(threshold * len(shingles) - 1e-9) + 1
+    return shingles[np.lexsort((shingles, ranks[_bins(shingles)]))[:kept]]
+
+
+def _split_by_rare_shingles(entries: DataFrame, docs: DataFrame, roots: DataFrame,
+                            threshold: float) -> DataFrame:
+    """Buckets (sketch, id, n) of rare shingles for the texts of all `entries` in undecided buckets."""
+    undecided = stored(_with_main_class(entries, roots).select("id").distinct(), "undecided")
+    texts = docs.join(undecided.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
+    ranks = _rare_first(texts)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 64):
+            rare = [rarest_shingles(labelled_shingles(words_of(text.as_py())), ranks, threshold)
+                    for text in batch.column("text")]
+            ids = np.repeat(batch.column("doc_id").to_numpy(), [len(r) for r in rare])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), pa.array(np.concatenate(rare).view(np.int64))], ["id", "sketch"])
+
+    rare = stored(texts.mapInArrow(run, "id long, sketch long").distinct(), "rare")
+    return stored(_shared(rare), "split")
+
+
+@functools.lru_cache(maxsize=16)
 def _shingles_of(text: str) -> np.ndarray:
     return labelled_shingles(words_of(text))
 
@@ -259,20 +324,28 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = stored(texts.select("digest", F.col("t.doc_id").alias("id"), "t.sketches", "t.size",
                                 "t.parity"), "texts")
 
-    entries = stored(_buckets(texts), "buckets")
-    largest = entries.agg(F.max("n")).first()[0] or 0
+    entries = stored(_shared(texts.select("id", F.explode("sketches").alias("sketch"))), "buckets")
     links = stored(_verified(_best_hubs(entries), docs, threshold), "verified")
     roots = connected(links.toDF("a", "b"))
-    # A few partners join most texts that the hub missed, so that few are left to meet all others.
-    done, partners = 1, FIRST_PARTNERS
-    while done < largest:
-        apart = stored(_still_apart(entries.where(f"n > {done}"), texts, roots, threshold, partners),
-                       "apart")
+
+    def compare(buckets: DataFrame, partners: int) -> None:
+        nonlocal links, roots
+        apart = stored(_still_apart(buckets, texts, roots, threshold, partners), "apart")
         more = stored(_verified(apart, docs, threshold), "verified")
         if not more.isEmpty():
             links = links.union(more)
             roots = connected(links.toDF("a", "b"))
-        done, partners = partners, partners * 16
+
+    # A few partners join most texts that the hub missed, so that few are left to meet all others.
+    compare(entries, SMALL_BUCKET)
+    large = entries.where(f"n > {SMALL_BUCKET}")
+    if not large.isEmpty():
+        split = _split_by_rare_shingles(large, docs, roots, threshold)
+        largest = split.agg(F.max("n")).first()[0] or 0
+        if largest:
+            compare(split, SPLIT_PARTNERS)
+        if largest > SPLIT_PARTNERS:
+            compare(split.where(f"n > {SPLIT_PARTNERS}"), largest)
 
     classes = (texts.select("digest", "id").join(roots.withColumnRenamed("node", "id"), "id", "left")
                .select("digest", F.coalesce("root", "id").alias("class_id")))

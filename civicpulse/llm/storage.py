@@ -35,12 +35,14 @@ def extended(df: DataFrame, columns: str) -> StructType:
 
 
 def join_hot(many: DataFrame, few: DataFrame, key: str, spread_by: str, how: str = "inner",
-             salts: int = 8) -> DataFrame:
+             salts: int = 8, tasks: int = 0) -> DataFrame:
     """Join `many` with `few`, which has one row per `key`, when one key may hold most of `many`.
 
     Rows of one key are spread over `salts` tasks by a hash of `spread_by`, and the few rows are
-    repeated once per task.
+    repeated once per task. With `tasks`, the join runs in that many, however few bytes go in.
     """
     few = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return (many.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
-            .join(few, [key, "_salt"], how).drop("_salt"))
+    many = many.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
+    if tasks:
+        many = many.repartition(tasks, key, "_salt")
+    return many.join(few, [key, "_salt"], how).drop("_salt")
