@@ -3,10 +3,13 @@
 Every word has a log-odds of standing in a toxic text rather than a clean one. Its counts are
 smoothed by a Dirichlet prior centred on the words that share its stem, and those by a prior centred
 on the share of toxic texts, so rare inflections of an abusive word still count and chance finds
-shrink towards zero. A stem speaks only for words that no labelled text holds. A linear scan then finds every maximal segment whose scores add up to more than
-chance explains (Ruzzo and Tompa, 1999); extreme-value statistics (Karlin and Altschul, 1990) turn
-segment scores into one number that does not depend on the length of the text, and a logistic curve
-turns that number into a probability.
+shrink towards zero. A stem speaks only for words that no labelled text holds. Copies of a text share
+one vote, or else every word of an often copied toxic text would look abusive.
+
+A linear scan then finds every maximal segment whose scores add up to more than chance explains (Ruzzo
+and Tompa, 1999); extreme-value statistics (Karlin and Altschul, 1990) turn segment scores into one
+number that does not depend on the length of the text, and a logistic curve turns that number into a
+probability.
 """
 
 from __future__ import annotations
@@ -22,10 +25,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicpulse.llm.near_duplicates import labelled_shingles
 from civicpulse.llm.storage import extended, slices, stored
 
 _WORDS = re.compile(r"\w+")
 STEM, STEM_WORDS = 4, 2
+#: A text without copies counts this much. Whole numbers add up to the same sum in any order.
+VOTE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -89,8 +95,28 @@ def _evidence(n_words: int, found: list[tuple[int, int, float]], rate: float, sc
     return sum(max(0.0, rate * score - chance) for _, _, score in found)
 
 
-def _term_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Toxic and clean texts that hold each word and each stem."""
+def _votes(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, toxic, vote) of the labelled documents, where copies with the same label share one vote.
+
+    Texts count as copies if their shingles have the same smallest hash, which happens as often as the
+    texts are similar. So nearly all of a group of near copies fall together, and other texts don't.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = (_WORDS.findall((text or "").lower()) for text in batch.column("text").to_pylist())
+            least = [int(labelled_shingles(w).min().view(np.int64)) if w else 0 for w in words]
+            yield batch.select(["doc_id", "toxic"]).append_column("least", pa.array(least, pa.int64()))
+
+    signed = stored(docs.join(labels, "doc_id").select("doc_id", "toxic", "text")
+                    .mapInArrow(run, "doc_id long, toxic int, least long"), "signed")
+    copies = signed.groupBy("least", "toxic").agg(F.expr(f"{VOTE} div count(*)").alias("vote"))
+    return stored(signed.join(copies, ["least", "toxic"]).groupBy("doc_id", "toxic")
+                  .agg(F.greatest(F.min("vote"), F.lit(1)).alias("vote")), "votes")
+
+
+def _term_counts(docs: DataFrame, votes: DataFrame) -> DataFrame:
+    """The votes of toxic and clean texts that hold each word and each stem."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, list[int]] = {}
@@ -102,19 +128,18 @@ def _term_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
                 ["term", "clean", "toxic"])
 
         for batch in slices(batches):
-            for text, toxic in zip(batch.column("text").to_pylist(),
-                                   batch.column("toxic").to_pylist()):
+            for text, toxic, vote in zip(*(batch.column(c).to_pylist() for c in ("text", "toxic", "vote"))):
                 words = set(_WORDS.findall((text or "").lower()))
                 for term in words | {w[:STEM] + "*" for w in words}:
-                    counts.setdefault(term, [0, 0])[toxic] += 1
+                    counts.setdefault(term, [0, 0])[toxic] += vote
             if len(counts) > 200_000:
                 yield out()
                 counts.clear()
         yield out()
 
-    labelled = docs.join(labels, "doc_id").select("text", F.expr("int(toxic = 1)").alias("toxic"))
-    return (labelled.mapInArrow(run, "term string, clean long, toxic long")
-            .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
+    return (docs.join(votes, "doc_id").select("text", "toxic", "vote")
+            .mapInArrow(run, "term string, clean long, toxic long").groupBy("term")
+            .agg(*((F.sum(c) / VOTE).alias(c) for c in ("clean", "toxic"))))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, prior: float = 0.01,
@@ -123,13 +148,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, prior: float = 0.01,
     """Learn from documents that `labels` (doc_id, toxic 0 or 1) cover; None without both kinds.
 
     `prior` is the weight of the Dirichlet prior as a share of the labelled texts. Terms below
-    `least_odds`, and words that only clean texts hold, are left to the common score; of the rest, the `most_terms` with the strongest
-    support are kept, and stems only with two such words or more. Of more than `most_labelled` labels, a hash of
-    the id chooses about that many; they are few enough to broadcast, so no text is shuffled. The
-    logistic curve is fitted on about `curve_texts` of them.
+    `least_odds`, and words that only clean texts hold, are left to the common score; of the rest, the
+    `most_terms` with the strongest support are kept, and stems only with two such words or more that
+    outnumber their harmless ones. Of more than `most_labelled` labels, a hash of the id chooses about
+    that many; they are few enough to broadcast, so no text is shuffled. The logistic curve is fitted on
+    about `curve_texts` of them.
     """
     labels = stored(labels.where("doc_id is not null and toxic in (0, 1)")
-                    .groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
+                    .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+                    .agg(F.max("toxic").cast("int").alias("toxic")), "labels")
     n_labels = labels.count()
 
     def about(n: int) -> DataFrame:
@@ -137,12 +164,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, prior: float = 0.01,
         return F.broadcast(labels.where(lot * n_labels < F.lit(n) * float(1 << 40)))
 
     labelled = about(most_labelled)
-    docs = docs.select("doc_id", "text")
-    n_toxic, n_all = docs.join(labelled, "doc_id").agg(F.sum("toxic"), F.count("*")).first()
-    if not n_all or not 0 < (n_toxic or 0) < n_all:
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    votes = _votes(docs, labelled)
+    n_toxic, n_all = votes.agg(F.sum(F.col("toxic") * F.col("vote")) / VOTE, F.sum("vote") / VOTE).first()
+    if not n_all or not 0 < n_toxic < n_all:
         return None
     share, weight = n_toxic / n_all, max(1.0, prior * n_all)
-    counts = stored(_term_counts(docs, labelled), "terms")
+    counts = stored(_term_counts(docs, F.broadcast(votes)), "terms")
     stems = counts.where("term like '%*'").select(
         F.expr(f"left(term, {STEM})").alias("stem"),
         F.expr(f"(toxic + {weight * share}) / (toxic + clean + {weight})").alias("centre"))
@@ -155,13 +183,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, prior: float = 0.01,
     strongest = (terms.where(counted).orderBy(F.desc(F.expr("odds * sqrt(toxic)")), "term")
                  .limit(most_terms).select("term", "odds").collect())
     behind = Counter(r.term[:STEM] for r in strongest if not r.term.endswith("*"))
-    scores = {r.term: r.odds for r in strongest
-              if not r.term.endswith("*") or behind[r.term[:-1]] >= STEM_WORDS}
     listed = docs.sparkSession.createDataFrame(
-        [(t[:-1],) for t in scores if t.endswith("*")], "stem string")
-    harmless = (terms.where(~counted).where("term not like '%*'")
-                .join(F.broadcast(listed), "stem", "left_semi").select("term"))
-    scores |= {r.term: 0.0 for r in harmless.collect()}
+        [(r.term[:-1], behind[r.term[:-1]]) for r in strongest
+         if r.term.endswith("*") and behind[r.term[:-1]] >= STEM_WORDS], "stem string, abusive long")
+    # A new word is likelier abusive than not only if most known words of its stem are. That also
+    # keeps the harmless words that reach the driver below the number of abusive ones.
+    harmless = terms.where(~counted).where("term not like '%*'").select("stem", "term")
+    trusted = stored(listed.join(harmless.groupBy("stem").agg(F.count("*").alias("harmless")), "stem", "left")
+                     .where("coalesce(harmless, 0) < abusive").select("stem"), "stems")
+    stems_kept = {r.stem for r in trusted.collect()}
+    scores = {r.term: r.odds for r in strongest
+              if not r.term.endswith("*") or r.term[:-1] in stems_kept}
+    scores |= {r.term: 0.0 for r in harmless.join(F.broadcast(trusted), "stem", "left_semi").collect()}
 
     sample = docs.join(about(min(curve_texts, most_labelled)), "doc_id")
     found = [(r.n_words, [(h.at, h.odds) for h in r.hits], r.toxic)
