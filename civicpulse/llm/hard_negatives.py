@@ -118,7 +118,8 @@ def _answers(candidates: DataFrame, asked: DataFrame, parts: int, schema: str,
                     [dict(zip(made.names, r)) for r in out], schema=made)
 
     made = pa.schema([(name, pa.int64()) for name in schema.replace(" long", "").split(", ")])
-    return (candidates.join(asked.withColumn("part", F.col("part").cast("long")), "part")
+    # Merged, since a broadcast would take the vectors, once per part, through the driver.
+    return (candidates.join(asked.withColumn("part", F.col("part").cast("long")).hint("merge"), "part")
             .drop("part").mapInArrow(run, schema))
 
 

@@ -131,7 +131,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                     pa.array(np.concatenate([score for _, _, score in found]))],
                     ["query_id", "vec_id", "score"])
 
-    found = (stored.join(asked, "part")
+    # Merged, since a broadcast would take the queries, once per part, through the driver.
+    found = (stored.join(asked.hint("merge"), "part")
              .select("query_ids", "queries", "ids", "vectors")
              .mapInArrow(run, "query_id long, vec_id long, score long"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicpulse.llm import fill_in_middle as fim
+from civicpulse.llm import hard_negatives as mining
 from civicpulse.llm import language_id
 from civicpulse.llm.hard_negatives import hard_negatives
+from civicpulse.llm.top_k import top_k
 
 ODD = ["", None, " ", "a", "Ab1é😀 don't", "x" * 5000, "1" * 700, "has <S> inside", "<P", "a<", "<S>"]
 
@@ -162,3 +164,11 @@ def test_sorted_lists_stop_early():
 def test_hard_negatives_of_no_rows(spark):
     df = spark.createDataFrame([], "vec_id long, label int, vector array<double>")
     assert hard_negatives(df, F.expr("vec_id % 10 = 0")).count() == 0
+
+
+def test_vectors_are_never_broadcast(spark):
+    rows = spark.range(40).selectExpr("id as vec_id", "id % 2 as label", "array(double(id), 1D) as vector")
+    parts = mining._gathered(rows, ["vec_id", "label", "vector"], 2, ["ids", "labels", "vectors"])
+    asked = mining._answers(parts, rows, 2, "anchor_id long", lambda *_: iter(()))
+    for found in (asked, top_k(rows, rows, 2)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
