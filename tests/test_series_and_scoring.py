@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from civicpulse.config import VOLUME
 from civicpulse.operators import scoring, series
+from civicpulse.plans import forecasting
 
 D = dt.date
 KEYS = ("level", "neighborhood", "department", "division", "category")
@@ -121,3 +122,9 @@ def test_select_series_by_sentinels(spark):
     assert series.select_series(c, None, "ROADS", "category").first().y == 3.0
     assert series.select_series(c, "old town", "roads", "category").first().y == 1.0
     assert series.select_series(c, "Nowhere").count() == 0
+
+
+def test_cubes_are_read_from_their_stored_copy(spark, data_root):
+    for cube_of in (forecasting.volume_cube, forecasting.severity_cube):
+        plan = cube_of(spark, f"{data_root}/sf0.001")._jdf.queryExecution().analyzed().toString()
+        assert "Aggregate" not in plan and "Relation" in plan
