@@ -23,13 +23,35 @@ def _distance(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     return F.asin(F.sqrt(F.least(h, F.lit(1.0)))) * 2 * EARTH_METRES
 
 
+def meeting_cells(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`rows` as later ones, and as the earlier ones that they may repeat, each with the cells to meet in.
+
+    x and y count half cells, each wider than the distance, so a match lies in a row's own cell or the one
+    on its nearer side. Later rows are repeated for that neighbour in x, earlier ones for those in y and
+    time: two near rows meet in exactly one cell, with few copies of either.
+    """
+    def cell(c: str) -> Column:
+        return F.shiftright(c, 1)
+
+    # The nearer side of an even half is the cell before, of an odd one the next.
+    def cells(c: str) -> Column:
+        return F.explode(F.array(F.shiftright(F.col(c) - 1, 1), F.shiftright(F.col(c) + 1, 1)))
+
+    earlier = (rows.select(F.col("case_number").alias("other"), "case_type", "x", "y", "t",
+                           F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2"),
+                           F.col("at").alias("at2")).distinct()
+               .withColumn("x", cell("x")).withColumn("y", cells("y"))
+               .withColumn("t", F.explode(F.array("t", F.col("t") + 1))))
+    return rows.withColumn("x", cells("x")).withColumn("y", cell("y")), earlier
+
+
 def recurring_issue_hotspots(requests: DataFrame, metres: float = 100.0, days: int = 30) -> DataFrame:
     """Per neighborhood and case type with any repeats: cases, repeats and their share in percent.
 
     A row repeats an earlier row of another case with the same type if that is at most `days` older and
-    `metres` away. Places are cut into cells as wide as the distance and times into spans as long as
-    the limit, so a row looks only into neighbouring cells, and the search for a row ends with the
-    first match. Rows without a created date or coordinates are left out.
+    `metres` away. Places are cut into cells by the distance and times into spans as long as the limit, so
+    a row looks only into neighbouring cells, and the search for a row ends with the first match. Rows
+    without a created date or coordinates are left out.
     """
     span = days * MICROS_PER_DAY
     rows = requests.where(
@@ -47,17 +69,10 @@ def recurring_issue_hotspots(requests: DataFrame, metres: float = 100.0, days: i
         "x": F.floor(F.col("longitude") / lon_step), "y": F.floor(F.col("latitude") / step),
         "t": F.floor(F.col("at") / span)}), "located")
 
-    def around(c: str, offsets: range) -> Column:
-        return F.explode(F.array(*[F.col(c) + i for i in offsets]))
-
-    earlier = (rows.select(F.col("case_number").alias("other"), "case_type", "x", "y", "t",
-                           F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2"),
-                           F.col("at").alias("at2")).distinct()
-               .withColumn("x", around("x", range(-1, 2))).withColumn("y", around("y", range(-1, 2)))
-               .withColumn("t", around("t", range(0, 2))))
-    repeats = rows.join(earlier, (
-        (rows["case_type"] == earlier["case_type"]) & (rows["x"] == earlier["x"])
-        & (rows["y"] == earlier["y"]) & (rows["t"] == earlier["t"])
+    later, earlier = meeting_cells(rows)
+    repeats = later.join(earlier, (
+        (later["case_type"] == earlier["case_type"]) & (later["x"] == earlier["x"])
+        & (later["y"] == earlier["y"]) & (later["t"] == earlier["t"])
         & (F.col("other") != F.col("case_number")) & (F.col("at2") < F.col("at"))
         & (F.col("at") - F.col("at2") <= span)
         & (_distance("latitude", "longitude", "lat2", "lon2") <= metres)), "left_semi")

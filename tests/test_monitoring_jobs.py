@@ -12,7 +12,7 @@ from civicpulse.operators.backlog import open_backlog_by_month
 from civicpulse.operators.changes import change_report
 from civicpulse.operators.cleaning import REQUEST_FIELDS
 from civicpulse.operators.maintenance import upsert
-from civicpulse.operators.recurrence import recurring_issue_hotspots
+from civicpulse.operators.recurrence import meeting_cells, recurring_issue_hotspots
 from civicpulse.plans.nightly import nightly_refresh_to_summary
 from civicpulse.plans.table_jobs import clean_files, stored_rows
 from civicpulse.session import new_work_dir
@@ -143,3 +143,16 @@ def test_a_second_night_on_the_same_output_shows_the_same_page(spark, data_root)
              for _ in range(2)]
     assert pages[0] == pages[1]
     assert {row[0] for row in pages[0]} == {"kpi", "slowest", "sla_risk", "volume", "trend"}
+
+
+def test_near_rows_meet_in_one_cell_with_few_copies(spark):
+    rows = spark.range(36).selectExpr(
+        "cast(id as string) as case_number", "'Pothole' as case_type", "id % 6 - 3 as x", "id div 6 - 3 as y",
+        "0L as t", "0D as latitude", "0D as longitude", "id as at")
+    later, earlier = meeting_cells(rows)
+    assert (later.count(), earlier.count()) == (2 * 36, 4 * 36)
+    met = later.join(earlier, ["case_type", "x", "y", "t"]).groupBy("case_number", "other").count().collect()
+    assert all(r["count"] == 1 for r in met)
+    near = {(str(a), str(b)) for a in range(36) for b in range(36)
+            if abs(a % 6 - b % 6) < 2 and abs(a // 6 - b // 6) < 2}
+    assert near <= {(r.case_number, r.other) for r in met}
