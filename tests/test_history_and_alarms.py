@@ -91,3 +91,13 @@ def test_alarms_do_not_depend_on_deliveries(spark, data_root):
     assert found == rows_of_spark(stream_overdue_alarms(spark, d)) and found
     assert set(found.values()) == {1} and len({case for case, *_ in found}) == len(found)
     assert set(REQUEST_FIELDS) <= set(table_jobs.request_version_history(spark, d).columns)
+
+
+def test_lines_of_one_file_are_cleaned_by_many_tasks(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    lines = read_lines(spark, d)
+    rows = table_jobs.clean_files(lines, [table_jobs.landings(lines)[0][0]], read_categories(spark, d),
+                                  read_aliases(spark, d))
+    # The lines are spread before they are parsed, so the shuffle stands right above the scan.
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(line_no" in plan and plan.index("split(") < plan.index("hashpartitioning(line_no")
