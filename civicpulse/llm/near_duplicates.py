@@ -221,9 +221,10 @@ def _rare_first(texts: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bin", "n"])
 
     totals = np.zeros(FREQUENCY_BINS, np.int64)
-    for row in (texts.select("text").mapInArrow(run, "bin long, n long")
-                .groupBy("bin").agg(F.sum("n").alias("n")).toLocalIterator()):
-        totals[row.bin] = row.n
+    # One row per bin; an iterator over them would run a job for every partition, one after another.
+    counted = (texts.select("text").mapInArrow(run, "bin long, n long")
+               .groupBy("bin").agg(F.sum("n").alias("n")).toArrow())
+    totals[counted["bin"].to_numpy()] = counted["n"].to_numpy()
     ranks = np.empty(FREQUENCY_BINS, np.int32)
     ranks[np.argsort(totals, kind="stable")] = np.arange(FREQUENCY_BINS)
     return ranks
@@ -286,7 +287,7 @@ def connected(links: DataFrame) -> DataFrame:
     """(node, root) for every linked node but the root itself, the smallest of its component.
 
     Links (a, b) are rewired to ever smaller neighbours, alternating large and small stars (Kiveris
-    et al., 2014), until nothing changes.
+    et al., 2014), until every node but the roots has one link, to a root.
     """
     def rewired(pairs: DataFrame, both_ways: bool) -> DataFrame:
         if both_ways:
@@ -297,16 +298,31 @@ def connected(links: DataFrame) -> DataFrame:
             found = found.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         else:
             found = found.select("b", "least").union(least.select("a", "least")).toDF("a", "b")
-        return found.where("a != b").distinct()
+        return found.where("a != b")
 
-    state = None
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    def unsettled(pairs: DataFrame) -> bool:
+        ends = pairs.select("a", F.lit(1).alias("up")).union(pairs.select("b", F.lit(0)))
+        return bool(ends.groupBy("a").agg(F.sum("up").alias("up"), F.count("*").alias("n"))
+                    .agg(F.max(F.expr("up > 0 and n > 1"))).first()[0])
+
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     while True:
-        links = stored(rewired(rewired(links, True), False), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        links = stored(rewired(rewired(links, True), False).distinct(), "links")
+        if not unsettled(links):
             return links.toDF("node", "root")
-        state = now
+
+
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """`roots` (node, root), as `connected` gives them, after further links (a, b). Only the classes
+    that these links join are connected anew."""
+    for end in ("a", "b"):
+        other = "b" if end == "a" else "a"
+        links = (join_hot(links, roots.withColumnRenamed("node", end), end, other, "left")
+                 .select(F.coalesce("root", end).alias(end), other))
+    moved = connected(links)
+    kept = (join_hot(roots, moved.toDF("root", "new_root"), "root", "node", "left")
+            .select("node", F.coalesce("new_root", "root").alias("root")))
+    return stored(kept.union(moved), "roots")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -325,16 +341,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                                 "t.parity"), "texts")
 
     entries = stored(_shared(texts.select("id", F.explode("sketches").alias("sketch"))), "buckets")
-    links = stored(_verified(_best_hubs(entries), docs, threshold), "verified")
-    roots = connected(links.toDF("a", "b"))
+    roots = connected(stored(_verified(_best_hubs(entries), docs, threshold), "verified").toDF("a", "b"))
 
     def compare(buckets: DataFrame, partners: int) -> None:
-        nonlocal links, roots
+        nonlocal roots
         apart = stored(_still_apart(buckets, texts, roots, threshold, partners), "apart")
         more = stored(_verified(apart, docs, threshold), "verified")
         if not more.isEmpty():
-            links = links.union(more)
-            roots = connected(links.toDF("a", "b"))
+            roots = _joined(roots, more.toDF("a", "b"))
 
     # A few partners join most texts that the hub missed, so that few are left to meet all others.
     compare(entries, SMALL_BUCKET)
