@@ -30,7 +30,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 _UNEVEN_SPACE = ("  |\\n | \\n|[\\t\\v\\f\\r\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}"
                  "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]| $")
 
-# Distinct pieces that one worker remembers: about 100 MB.
+# Distinct pieces that one worker remembers during a task: about 100 MB.
 _REMEMBERED = 500_000
 
 
@@ -72,6 +72,11 @@ class WordEncoder:
         self._names = dict(enumerate(byte_characters()))
         self._known: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        """Give back the memory of the pieces seen. Workers outlive their task, and later jobs need it."""
+        self._known.clear()
+        pa.default_memory_pool().release_unused()
+
     def _piece(self, piece: str) -> bytes:
         found = self._known.get(piece)
         if found is None:
@@ -157,7 +162,7 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", pattern: str = S
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, tokens = _rank_encoder(ranks, pattern), _token_bytes(ranks)
-        for batch in slices(batches, 4096):
+        for batch in slices(batches, 1024):
             ids, places = encoder.encode(batch.column(text))
             columns = [pa.ListArray.from_arrays(places.astype("<i4"), ids)]
             if spans:
@@ -166,6 +171,7 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", pattern: str = S
                 columns += [int_lists([f[k].tobytes() for f in found]) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays([*map(batch.column, keep), *columns],
                                              [*keep, *made])
+        encoder.forget()
 
     schema = extended(docs.select(*keep), ", ".join(f"{name} array<int>" for name in made))
     return docs.select(*keep, text).mapInArrow(run, schema)
