@@ -12,7 +12,8 @@ from __future__ import annotations
 import base64
 import functools
 import re
-import struct
+import string
+from array import array
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -77,29 +78,31 @@ class WordEncoder:
         self._known.clear()
         pa.default_memory_pool().release_unused()
 
+    def _remember(self, piece: str, ids: bytes) -> bytes:
+        if len(self._known) < _REMEMBERED:
+            self._known[piece] = ids
+        return ids
+
     def _piece(self, piece: str) -> bytes:
         found = self._known.get(piece)
         if found is None:
             name = piece.encode().decode("latin-1").translate(self._names)
-            found = _pack_ids([t.id for t in self._tokenize(name)])
-            if len(self._known) < _REMEMBERED:
-                self._known[piece] = found
+            found = self._remember(piece, _pack_ids([t.id for t in self._tokenize(name)]))
         return found
 
     def _pieces(self, text: str) -> bytes:
         return b"".join([self._piece(p) for p in self._pieces_of(text)])
 
     def _word(self, word: str) -> bytes:
-        """The ids of a word and the space before it."""
-        spaced = " " + word
-        found = self._known.get(spaced)
-        if found is None:
-            if word.isalpha():  # letters alone are one piece
-                return self._piece(spaced)
-            found = self._pieces(spaced)
-            if len(self._known) < _REMEMBERED:
-                self._known[spaced] = found
-        return found
+        """The ids of a word that isn't known yet, and the space before it."""
+        letters = word.rstrip(string.punctuation)
+        if not letters.isalpha():
+            return self._remember(" " + word, self._pieces(" " + word))
+        # Letters are one piece, and so are the signs after them.
+        found = self._piece(" " + letters)
+        if letters == word:
+            return found
+        return self._remember(" " + word, found + self._piece(word[len(letters):]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and where each text's ids begin and end (one
@@ -110,7 +113,8 @@ class WordEncoder:
         starts = words.offsets.to_numpy()
         spelled = words.values.dictionary_encode()
         codes = spelled.indices.to_numpy().copy()
-        ids = [self._word(w) for w in spelled.dictionary.to_pylist()]
+        known, word = self._known.get, self._word
+        ids = [known(" " + w) or word(w) for w in spelled.dictionary.to_numpy(zero_copy_only=False)]
         # No space stands before the first word of a text; uneven texts are cut by the pattern alone.
         first = pc.if_else(whole, texts, words.values.take(words.offsets[:-1])).to_pylist()
         codes[starts[:-1]] = len(ids) + np.arange(len(first))
@@ -122,7 +126,7 @@ class WordEncoder:
 
 
 def _pack_ids(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}i", *ids)
+    return array("i", ids).tobytes()
 
 
 @functools.lru_cache(maxsize=2)

@@ -33,11 +33,6 @@ _BLOCK_IDS = 1 << 20
 _FILE_BYTES = 16 << 20
 
 
-@functools.lru_cache(maxsize=2)
-def _encoder(tokenizer: str) -> WordEncoder:
-    return WordEncoder(Tokenizer.from_str(tokenizer).model)
-
-
 class TextEncoder:
     """Ids of whole texts, as the tokenizer gives them without adding special tokens of its own.
 
@@ -45,8 +40,8 @@ class TextEncoder:
     others go through the faster word encoder."""
 
     def __init__(self, tokenizer: str) -> None:
-        self._words = _encoder(tokenizer)
         self._whole = Tokenizer.from_str(tokenizer)
+        self._words = WordEncoder(self._whole.model)
         self._special = "|".join(re.escape(t.content) for t in
                                  self._whole.get_added_tokens_decoder().values()) or "a^"
 
@@ -61,6 +56,12 @@ class TextEncoder:
         return found
 
 
+@functools.lru_cache(maxsize=2)
+def _encoder(tokenizer: str) -> TextEncoder:
+    """Tasks of one worker share an encoder, as reading the tokenizer takes a while."""
+    return TextEncoder(tokenizer)
+
+
 def pack_block(doc_ids: list[int], lengths: list[int], ids: np.ndarray, vocabulary: int) -> bytes:
     words, sizes = encode_ids(ids, vocabulary)
     body = b"".join([np.array(doc_ids, "<i8").tobytes(), np.array(lengths, "<u4").tobytes(),
@@ -102,7 +103,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     end = np.array([end_id], "<i4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = _encoder(tokenizer)
         doc_ids, parts, size = [], [], 0
 
         def block() -> pa.RecordBatch:
