@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicpulse.operators.history import overdue_alarms
 from civicpulse.operators.marts import sla_thresholds
-from civicpulse.plans.reports import facts
+from civicpulse.operators.view import request_facts
 from civicpulse.plans.table_jobs import add_to_history, read_history
 from civicpulse.session import new_work_dir, stored
 from civicpulse.sources.files import FileSystem
-from civicpulse.sources.tables import read_aliases, read_categories, read_table, table_path
+from civicpulse.sources.tables import (read_aliases, read_categories, read_requests, read_table,
+                                       table_path)
 from civicpulse.streaming.extract_stream import StagedLines, read_line_stream, stage, year_to_date
 
 ALARM_SCHEMA = "case_number string, category string, deadline timestamp_ntz, alarm_at timestamp_ntz"
@@ -62,10 +63,15 @@ def watch_overdue(spark: SparkSession, lines_path: str, watch: OverdueWatch, che
     return (query.trigger(availableNow=True) if available_now else query).start()
 
 
+def service_levels(requests: DataFrame) -> DataFrame:
+    """`sla_thresholds` of the requests, counted by category alone: few rows to shuffle."""
+    return sla_thresholds(request_facts(requests, ["category"]))
+
+
 def stream_overdue_alarms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One alarm per request that was open past its category's service level while the files arrived."""
     work = new_work_dir(spark, "overdue")
-    watch = OverdueWatch(spark, work, stored(sla_thresholds(facts(spark, sf_dir)), "thresholds"),
+    watch = OverdueWatch(spark, work, stored(service_levels(read_requests(spark, sf_dir)), "thresholds"),
                          read_categories(spark, sf_dir), read_aliases(spark, sf_dir),
                          read_table(spark, sf_dir, "file_manifest"))
     watch_overdue(spark, table_path(sf_dir, "request_lines"), watch, f"{work}/checkpoint").awaitTermination()

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from civicpulse.operators import history
 from civicpulse.operators.cleaning import REQUEST_FIELDS
 from civicpulse.operators.marts import sla_thresholds
+from civicpulse.operators.view import request_facts
 from civicpulse.plans import table_jobs
 from civicpulse.plans.reports import facts
 from civicpulse.session import new_work_dir
 from civicpulse.sources.tables import read_aliases, read_categories, read_lines
-from civicpulse.streaming.overdue import OverdueWatch, stream_overdue_alarms, watch_overdue
+from civicpulse.streaming.overdue import OverdueWatch, service_levels, stream_overdue_alarms, watch_overdue
 
 DAY = dt.datetime(2025, 1, 1)
 ROWS = ("case_number string, created_date timestamp_ntz, closed_date timestamp_ntz, resolution_days bigint, "
@@ -101,3 +102,14 @@ def test_lines_of_one_file_are_cleaned_by_many_tasks(spark, data_root):
     # The lines are spread before they are parsed, so the shuffle stands right above the scan.
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(line_no" in plan and plan.index("split(") < plan.index("hashpartitioning(line_no")
+
+
+def test_service_levels_are_counted_by_category_alone(spark):
+    rows = [(c, f"type {i}", day(0), day(i)) for c in ("Roads", " Water") for i in range(9)]
+    requests = spark.createDataFrame(
+        [(*r, "a", "b", "c") for r in rows], "category string, case_type string, created_date timestamp_ntz, "
+        "closed_date timestamp_ntz, neighborhood string, department string, division string")
+    found = service_levels(requests)
+    assert rows_of_spark(found) == rows_of_spark(sla_thresholds(request_facts(requests))) and found.count() == 2
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(category" in plan and "hashpartitioning(neighborhood" not in plan
