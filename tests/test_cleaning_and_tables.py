@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from civicpulse.operators.cleaning import rejected_lines
 from civicpulse.plans.table_jobs import backfill_rows, clean_files
-from civicpulse.session import shared_root
+from civicpulse.session import new_work_dir, shared_root
 from civicpulse.sources import extracts, monthly
 from civicpulse.sources.tables import REQUEST_SCHEMA
 
@@ -175,3 +175,20 @@ def test_csv_export_round_trip_and_mart_slices(spark, data_root):
     want = marts.sla_risk(view.request_facts(req)).where(
         "dim = 'category' AND month_name = 'all'")
     assert rows_of_spark(risk) == rows_of_spark(want)
+
+
+def test_marts_read_only_the_columns_they_need(spark, monkeypatch):
+    from civicpulse.plans import precompute
+    plans = []
+
+    def total(facts):
+        counted = facts.groupBy("category").sum("n")
+        plans.append(counted._jdf.queryExecution().executedPlan().toString())
+        return counted.toDF("category", "n")
+
+    monkeypatch.setattr(precompute, "MARTS", {"total": total})
+    requests = spark.createDataFrame(
+        [("a", "b", "c", "d", "e", None, None)], "neighborhood string, department string, division string, "
+        "case_type string, category string, created_date timestamp_ntz, closed_date timestamp_ntz")
+    precompute.build_marts(requests, new_work_dir(spark, "marts-test"))
+    assert "FileScan parquet" in plans[0] and "department" not in plans[0]
